@@ -36,8 +36,16 @@ ORACLE_FILES = {
     "fetch_gap_report": "fetch_coverage_gaps",
     "in_flight_age": "in_flight_age",
     "run_config_validation": "run_config_validation",
+    "triggered_ingest": "triggered_load_result",
+    "command_line_run": "triggered_load_result",
+    "continuous_ingest": "streaming_load_result",
+    "continuous_ingest_restart": "streaming_load_result",
+    "periodic_compaction": "streaming_load_result",
 }
 
+# Jobs whose result needs a landing layout built outside the library.
+STREAMING_JOBS = ("continuous_ingest", "continuous_ingest_restart", "periodic_compaction")
+
 
 def read_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
