@@ -176,36 +176,48 @@ class HistoryTable:
         safe = f"{self.catalog}.{self.schema}.{self.table}".replace("/", "_")
         return f"{work_root(self.spark)}/staging/{safe}"
 
-    def _write_days(self, rows: DataFrame) -> None:
+    def _write_days(self, rows: DataFrame, n_rows: int | None = None) -> None:
         """Replace the day partitions present in ``rows`` (dynamic overwrite), each laid out
-        in files range-clustered by start time."""
-        n = rows.count()
+        in files clustered by start time.  Big writes are range-partitioned on (day, start)
+        so a hot day is split over several tasks and files."""
+        n = rows.count() if n_rows is None else n_rows
         parts = max(1, math.ceil(n / ROWS_PER_FILE))
-        laid_out = (rows.repartitionByRange(parts, F.col(PARTITION_COLUMN), F.col("query_start_time"))
-                    .sortWithinPartitions(PARTITION_COLUMN, "query_start_time"))
+        if parts == 1:
+            laid_out = rows.repartition(1)
+        else:
+            laid_out = rows.repartitionByRange(parts, F.col(PARTITION_COLUMN),
+                                               F.col("query_start_time"))
+        laid_out = laid_out.sortWithinPartitions(PARTITION_COLUMN, "query_start_time")
         laid_out.write.insertInto(self.name, overwrite=True)
 
-    def stage(self, rows: DataFrame, days: list, publish_id: str) -> str:
-        """Write the new content of ``days`` to durable staging, then its manifest."""
+    def stage(self, rows: DataFrame, days: list, publish_id: str,
+              present: list | None = None, n_rows: int | None = None) -> str:
+        """Write the new content of ``days`` to durable staging, then its manifest: the days
+        to replace, the days that keep rows, and the row count."""
         folder = f"{self._staging_root()}/{publish_id}"
         rows.select(*self.spark.table(self.name).columns).write.mode("overwrite").parquet(
             folder + "/rows")
-        write_marker(self.spark, folder + "/_DAYS",
-                     json.dumps([None if d is None else d.isoformat() for d in days]))
+        if present is None or n_rows is None:
+            counts = (self.spark.read.parquet(folder + "/rows")
+                      .groupBy(PARTITION_COLUMN).count().collect())
+            present = [r[0] for r in counts]
+            n_rows = sum(r["count"] for r in counts)
+        write_marker(self.spark, folder + "/_MANIFEST", json.dumps(
+            {"days": _iso(days), "present": _iso(present), "rows": n_rows}))
         return folder
 
     def publish_staged(self, publish_id: str) -> bool:
         """Publish a complete staging (idempotent); discard an incomplete one."""
         folder = f"{self._staging_root()}/{publish_id}"
-        manifest = read_marker(self.spark, folder + "/_DAYS")
+        manifest = read_marker(self.spark, folder + "/_MANIFEST")
         if manifest is None:
             remove_own_folder(self.spark, folder)
             return False
-        days = [None if d is None else date.fromisoformat(d) for d in json.loads(manifest)]
-        staged = self.spark.read.parquet(folder + "/rows")
-        present = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
-        self._write_days(staged)
-        for d in days:
+        m = json.loads(manifest)
+        present = set(_days(m["present"]))
+        if m["rows"]:
+            self._write_days(self.spark.read.parquet(folder + "/rows"), m["rows"])
+        for d in _days(m["days"]):
             if d not in present:
                 self._drop_day(d)
         remove_own_folder(self.spark, folder)
@@ -226,38 +238,41 @@ class HistoryTable:
         return done
 
     def has_staging(self, publish_id: str) -> bool:
-        return read_marker(self.spark, f"{self._staging_root()}/{publish_id}/_DAYS") is not None
+        return read_marker(self.spark,
+                           f"{self._staging_root()}/{publish_id}/_MANIFEST") is not None
 
     def upsert(self, batch: DataFrame, window_start, include_undated: bool = False,
-               floor: date | None = None, publish_id: str | None = None) -> MergeReport:
+               floor: date | None = None, publish_id: str | None = None,
+               count_table: bool = True) -> MergeReport:
         """Write ``batch`` (shaped rows, at most one per non-NULL query_id) so the table
         holds each query's latest state; never deletes rows.
 
         Only stored rows on or after the floor (the UTC date of ``window_start`` unless
-        given) can match.  Only days that gain, lose or change rows are rewritten.
+        given) can match; with ``include_undated`` stored rows without a start date can
+        match too.  Only days that gain, lose or change rows are staged and rewritten.
+        ``count_table`` adds the table's row counts to the report.
         """
         publish_id = publish_id or new_run_id()
         if floor is None:
             floor = utc_day(window_start)
         types = self.types()
-        new_cols = [(c, t) for c, t in batch.dtypes if c not in types and c != PARTITION_COLUMN]
-        self.add_columns(new_cols)
+        self.add_columns([(c, t) for c, t in batch.dtypes
+                          if c not in types and c != PARTITION_COLUMN])
         types = self.types()
 
-        fetched = batch.count()
         stored = self.read()
-        total_before = stored.count()
         scope = M.merge_scope(stored, floor, include_undated)
         classified = M.classify(scope, batch, types).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = (classified.groupBy(M.ACTION, M.STORED_DATE, PARTITION_COLUMN)
-                     .count().collect())
+                     .agg(F.count(F.lit(1)).alias("n"),
+                          F.countDistinct(M.KEY).alias("keys")).collect())
             counts = {M.UPDATE: 0, M.KEEP: 0, M.INSERT: 0}
             touched: set = set()
             before: dict = {}
             after: dict = {}
             for r in stats:
-                act, old, new, n = r[M.ACTION], r[M.STORED_DATE], r[PARTITION_COLUMN], r["count"]
+                act, old, new, n = r[M.ACTION], r[M.STORED_DATE], r[PARTITION_COLUMN], r["n"]
                 counts[act] += n
                 if act != M.INSERT:
                     before[old] = before.get(old, 0) + n
@@ -267,26 +282,33 @@ class HistoryTable:
                 elif act == M.INSERT:
                     touched.add(new)
             touched_days = sorted(touched, key=lambda d: (d is not None, d))
+            # Batch keys are unique, so matched batch rows are the distinct updated keys;
+            # a key is counted once per (old day, new day) group it appears in.
+            matched_keys = sum(r["keys"] for r in stats if r[M.ACTION] == M.UPDATE)
             if touched_days:
                 dated = [d for d in touched_days if d is not None]
                 cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
                 if None in touched:
                     cond = cond | F.col(PARTITION_COLUMN).isNull()
-                rows = classified.where(cond).drop(M.ACTION, M.STORED_DATE)
-                self.stage(rows, touched_days, publish_id)
+                present = [d for d in touched_days if after.get(d, 0) > 0]
+                self.stage(classified.where(cond).drop(M.ACTION, M.STORED_DATE), touched_days,
+                           publish_id, present, sum(after.get(d, 0) for d in touched_days))
         finally:
             classified.unpersist()
         if touched_days:
             self.publish_staged(publish_id)
+        total_after = self.spark.table(self.name).count() if count_table else None
         batch_days = {r[PARTITION_COLUMN] for r in stats if r[M.ACTION] != M.KEEP}
         day_counts = sorted(((d, before.get(d, 0), after.get(d, 0)) for d in batch_days
                              if d is not None), key=lambda t: t[0])
-        return MergeReport(window_start=window_start, floor=floor,
-                           fetched=fetched,
-                           updated=counts[M.UPDATE], inserted=counts[M.INSERT],
-                           unchanged=total_before - counts[M.UPDATE],
-                           total=total_before + counts[M.INSERT],
-                           touched_days=touched_days, day_counts=day_counts)
+        return MergeReport(
+            window_start=window_start, floor=floor,
+            fetched=counts[M.INSERT] + matched_keys,
+            updated=counts[M.UPDATE], inserted=counts[M.INSERT],
+            unchanged=(None if total_after is None
+                       else total_after - counts[M.INSERT] - counts[M.UPDATE]),
+            total=total_after,
+            touched_days=touched_days, day_counts=day_counts)
 
     # ---- compaction --------------------------------------------------------------------
 
@@ -301,20 +323,29 @@ class HistoryTable:
         """Rewrite fragmented days into files clustered by start time; rows do not change.
         A day needs it when it holds more files than its rows call for."""
         layout = self.file_layout().collect()
-        days = [r[PARTITION_COLUMN] for r in layout
-                if r["files"] > max(1, math.ceil(r["rows"] / rows_per_file))]
-        if not days:
+        need = [r for r in layout if r["files"] > max(1, math.ceil(r["rows"] / rows_per_file))]
+        if not need:
             return []
+        days = [r[PARTITION_COLUMN] for r in need]
         dated = [d for d in days if d is not None]
         cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
         if None in days:
             cond = cond | F.col(PARTITION_COLUMN).isNull()
         publish_id = "compact-" + new_run_id()
-        self.stage(self.spark.table(self.name).where(cond), days, publish_id)
+        self.stage(self.spark.table(self.name).where(cond), days, publish_id, days,
+                   sum(r["rows"] for r in need))
         self.publish_staged(publish_id)
         return days
 
 
+def _iso(days) -> list:
+    return [None if d is None else d.isoformat() for d in days]
+
+
+def _days(values) -> list:
+    return [None if v is None else date.fromisoformat(v) for v in values]
+
+
 def utc_day(instant) -> date:
     """UTC calendar date of an instant (the merge floor of a window start)."""
     return date.fromordinal(date(1970, 1, 1).toordinal() + to_epoch_ms(instant) // 86_400_000)
