@@ -26,13 +26,31 @@ def with_start_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PARTITION_COLUMN, utc_date(F.col("query_start_time")))
 
 
-def add_columns(rows: DataFrame, expressions) -> DataFrame:
+def add_columns(rows: DataFrame, expressions, lenient: bool = True) -> DataFrame:
     """Add or replace columns from SQL expressions, one after another, so each expression
     sees the results of the earlier ones.  ``expressions`` is an ordered list of
     ``(column_name, sql_expression)``.  A reference to a missing column fails at analysis
-    time, before any row is produced."""
-    for name, sql in expressions:
-        rows = rows.withColumn(name, F.expr(sql))
+    time, before any row is produced.
+
+    With ``lenient`` the expressions are built with ANSI mode off, so a value that does not
+    convert (``cast('abc' AS BIGINT)``) gives NULL instead of failing the whole load; the
+    session's own setting is restored afterwards."""
+    if not expressions:
+        return rows
+    conf = rows.sparkSession.conf
+    key = "spark.sql.ansi.enabled"
+    previous = conf.get(key, None)
+    if lenient:
+        conf.set(key, "false")
+    try:
+        for name, sql in expressions:
+            rows = rows.withColumn(name, F.expr(sql))
+    finally:
+        if lenient:
+            if previous is None:
+                conf.unset(key)
+            else:
+                conf.set(key, previous)
     return rows
 
 

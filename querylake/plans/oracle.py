@@ -51,5 +51,61 @@ def read_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def _ts(text: str) -> str:
+    return f"TIMESTAMPTZ '{text}+00'"
+
+
+def _cursor(as_of: str, period: str) -> str:
+    """The resume cursor over ``stored`` at ``as_of`` with a backfill period."""
+    day = f"date_trunc('day', {_ts(as_of)})"
+    return (f"coalesce((SELECT min(query_start_time) FROM stored "
+            f"WHERE status IN ('QUEUED', 'RUNNING') "
+            f"AND query_start_time >= {day} - INTERVAL 3 DAY), "
+            f"(SELECT max(query_start_time) FROM stored), {day} - INTERVAL '{period}')")
+
+
+_EMPTY_STORED = "SELECT * FROM query_history WHERE false"
+_ALL = "SELECT * FROM kept UNION ALL SELECT * FROM updated UNION ALL SELECT * FROM inserted"
+_BATCH_ONLY = "SELECT * EXCLUDE (team) FROM inserted"
+
+
+def load_result(as_of: str, window_start: str, window_end: str | None = None,
+                stored: str = "SELECT * FROM query_history", batch_filter: str = "true",
+                metrics: str = "metrics", output: str = _ALL) -> str:
+    """Render the load statement for one run."""
+    return read_sql("load_result").format(
+        as_of=_ts(as_of), window_start=window_start, window_end=window_end or _ts(as_of),
+        stored=stored, batch_filter=batch_filter, metrics=metrics, output=output)
+
+
+def load_queries() -> dict[str, str]:
+    """Statements of the loads and upsert parts, with the scenario's run settings."""
+    upsert = dict(as_of="2026-10-21 12:00:00", window_start=_ts("2026-10-18 10:00:00"))
+    return {
+        "initial_backfill": load_result("2026-10-21 12:00:00",
+                                        _cursor("2026-10-21 12:00:00", "7 days"),
+                                        stored=_EMPTY_STORED, output=_BATCH_ONLY),
+        "reset_and_reload": load_result("2026-10-26 00:00:00",
+                                        _cursor("2026-10-26 00:00:00", "30 days"),
+                                        stored=_EMPTY_STORED, output=_BATCH_ONLY),
+        "explicit_window_reload": load_result("2026-10-27 09:00:00",
+                                              _ts("2026-10-11 00:00:00"),
+                                              _ts("2026-10-13 00:00:00")),
+        "current_user_ingest": load_result("2026-10-24 18:00:00",
+                                           _cursor("2026-10-24 18:00:00", "7 days"),
+                                           batch_filter="user_id = 5999999999990001"),
+        "filtered_incremental_ingest": load_result(
+            "2026-10-22 06:00:00", _cursor("2026-10-22 06:00:00", "7 days"),
+            batch_filter="warehouse_id IN ('f00dfeedc0ffee01', '3d1e35eda636541a')",
+            metrics="CAST(NULL AS MAP(VARCHAR, VARCHAR))"),
+        "upsert": load_result(**upsert),
+        "merge_update_matched": load_result(**upsert, output="SELECT * FROM updated"),
+        "merge_insert_unmatched": load_result(**upsert, output="SELECT * FROM inserted"),
+        "merge_keep_unmatched": load_result(**upsert, output="SELECT * FROM kept"),
+    }
+
+
 def oracle_queries() -> dict[str, str]:
-    return {job: read_sql(f) for job, f in ORACLE_FILES.items()}
+    out = {job: read_sql(f) for job, f in ORACLE_FILES.items()}
+    out.update(load_queries())
+    return out
