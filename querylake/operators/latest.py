@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querylake.schema import LANDED_FEED_COLUMNS, PARTITION_COLUMN
+from querylake.schema import FEED_COLUMNS, LANDED_FEED_COLUMNS, PARTITION_COLUMN
 
 KEY = "query_id"
 
@@ -27,10 +27,17 @@ def content_hash(df: DataFrame, columns) -> Column:
     return F.xxhash64(*parts)
 
 
+def filled_fields(columns) -> Column:
+    """How many of ``columns`` are not NULL: among otherwise tied copies of a record the
+    more complete one wins."""
+    return sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
+
+
 def record_order(df: DataFrame, extra: list[Column] | None = None) -> Column:
     """Ordering of a query's records: the fetch with the greatest window end, then the
     greatest fetch id; within a fetch a final record, then the later end time, then RUNNING
-    over QUEUED; ``extra`` keys come next and a content hash settles full ties."""
+    over QUEUED; ``extra`` keys come next, then the more complete record, and a content
+    hash settles full ties."""
     return F.struct(
         F.col("window_end_ms").alias("o1"),
         F.col("fetch_id").alias("o2"),
@@ -38,6 +45,7 @@ def record_order(df: DataFrame, extra: list[Column] | None = None) -> Column:
         F.col("query_end_time_ms").alias("o4"),
         status_rank(F.col("status")).alias("o5"),
         *[e.alias(f"x{i}") for i, e in enumerate(extra or [])],
+        filled_fields([c for c in FEED_COLUMNS if c in df.columns]).alias("o8"),
         content_hash(df, [c for c in LANDED_FEED_COLUMNS if c in df.columns]).alias("o9"),
     )
 

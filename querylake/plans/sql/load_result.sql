@@ -20,7 +20,8 @@ latest AS (
       PARTITION BY query_id
       ORDER BY window_end_ms DESC, fetch_id DESC, CAST(coalesce(is_final, false) AS INTEGER) DESC,
                query_end_time_ms DESC NULLS LAST,
-               CASE status WHEN 'RUNNING' THEN 2 WHEN 'QUEUED' THEN 1 ELSE 0 END DESC) AS rn
+               CASE status WHEN 'RUNNING' THEN 2 WHEN 'QUEUED' THEN 1 ELSE 0 END DESC,
+               (CAST(query_id IS NOT NULL AS INTEGER) + CAST(status IS NOT NULL AS INTEGER) + CAST(query_text IS NOT NULL AS INTEGER) + CAST(query_start_time_ms IS NOT NULL AS INTEGER) + CAST(execution_end_time_ms IS NOT NULL AS INTEGER) + CAST(query_end_time_ms IS NOT NULL AS INTEGER) + CAST(user_id IS NOT NULL AS INTEGER) + CAST(user_name IS NOT NULL AS INTEGER) + CAST(spark_ui_url IS NOT NULL AS INTEGER) + CAST(warehouse_id IS NOT NULL AS INTEGER) + CAST(error_message IS NOT NULL AS INTEGER) + CAST(rows_produced IS NOT NULL AS INTEGER) + CAST(metrics IS NOT NULL AS INTEGER) + CAST(is_final IS NOT NULL AS INTEGER) + CAST(channel_used IS NOT NULL AS INTEGER) + CAST(duration IS NOT NULL AS INTEGER) + CAST(executed_as_user_id IS NOT NULL AS INTEGER) + CAST(executed_as_user_name IS NOT NULL AS INTEGER) + CAST(plans_state IS NOT NULL AS INTEGER) + CAST(statement_type IS NOT NULL AS INTEGER)) DESC) AS rn
     FROM landed WHERE query_id IS NOT NULL) t
   WHERE rn = 1
 ),

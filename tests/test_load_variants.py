@@ -5,16 +5,18 @@ import pytest
 from querylake.plans import jobs
 from querylake.plans.oracle import load_queries
 
-from .helpers import assert_same, duck
+from .helpers import assert_same, data_dir, duck
 
 VARIANTS = ["initial_backfill", "reset_and_reload", "explicit_window_reload",
             "current_user_ingest", "filtered_incremental_ingest", "upsert",
             "merge_update_matched", "merge_insert_unmatched", "merge_keep_unmatched"]
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", VARIANTS)
-def test_load_matches_sql(spark, sf001, job):
-    assert_same(getattr(jobs, job)(spark, sf001), duck(sf001), load_queries()[job])
+def test_load_matches_sql(spark, job, dataset):
+    folder = data_dir(dataset)
+    assert_same(getattr(jobs, job)(spark, folder), duck(folder), load_queries()[job])
 
 
 @pytest.mark.parametrize("job", ["upsert", "merge_update_matched", "merge_insert_unmatched"])
