@@ -44,13 +44,15 @@ def result_columns(table_columns: list[str], batch_columns: list[str]) -> list[s
     return table_columns + [c for c in batch_columns if c not in table_columns]
 
 
-def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str]) -> DataFrame:
+def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
+             bystanders: DataFrame | None = None) -> DataFrame:
     """Every in-scope stored row and every batch row in its post-upsert form, tagged with
     ``_merge_action`` (update, keep, insert) and the stored row's old start date.
 
     ``scope`` holds the table's columns (partition column included); ``batch`` holds table
     columns without the partition column and may add new ones.  Shared columns are cast to
-    the table's types.
+    the table's types.  ``bystanders`` are stored rows outside the scope that share a day
+    with batch rows: they cannot match but are kept, so rewriting their day keeps them.
     """
     table_cols = scope.columns
     batch_cols = [c for c in batch.columns if c != PARTITION_COLUMN]
@@ -92,7 +94,10 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str]) ->
 
     null_stored = padded(scope.where(F.col(KEY).isNull()), KEEP, F.col(PARTITION_COLUMN))
     null_batch = padded(batch.where(F.col(KEY).isNull()), INSERT, F.lit(None).cast("date"))
-    return keyed.unionByName(null_stored).unionByName(null_batch)
+    out = keyed.unionByName(null_stored).unionByName(null_batch)
+    if bystanders is not None:
+        out = out.unionByName(padded(bystanders, KEEP, F.col(PARTITION_COLUMN)))
+    return out
 
 
 def kept_rows(classified: DataFrame) -> DataFrame:

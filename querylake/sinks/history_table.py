@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from querylake.functions.timefns import to_epoch_ms
+from querylake.functions.timefns import to_epoch_ms, utc_date
 from querylake.operators import merge as M
 from querylake.operators.cursor import resume_cursor
 from querylake.operators.filters import in_flight_horizon
@@ -262,7 +262,20 @@ class HistoryTable:
 
         stored = self.read()
         scope = M.merge_scope(stored, floor, include_undated)
-        classified = M.classify(scope, batch, types).persist(StorageLevel.MEMORY_AND_DISK)
+        # Days the batch writes into below the floor (or the NULL-date day when it is not
+        # in scope) are rewritten too, so their stored rows must come along unchanged.
+        low = (batch.select(utc_date(F.col("query_start_time")).alias("d"))
+               .where(F.col("d").isNull() | (F.col("d") < F.lit(floor))).distinct().collect())
+        low_days = [r["d"] for r in low if r["d"] is not None or not include_undated]
+        bystanders = None
+        if low_days:
+            dated = [d for d in low_days if d is not None]
+            cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
+            if None in low_days:
+                cond = cond | F.col(PARTITION_COLUMN).isNull()
+            bystanders = stored.where(cond)
+        classified = M.classify(scope, batch, types, bystanders).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
             stats = (classified.groupBy(M.ACTION, M.STORED_DATE, PARTITION_COLUMN)
                      .agg(F.count(F.lit(1)).alias("n"),
