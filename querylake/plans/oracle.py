@@ -36,6 +36,20 @@ ORACLE_FILES = {
     "fetch_gap_report": "fetch_coverage_gaps",
     "in_flight_age": "in_flight_age",
     "run_config_validation": "run_config_validation",
+    "landed_feed_validation": "landed_record_rule_failures",
+    "late_first_seen": "late_visible_queries",
+    "state_regressions": "final_state_regressions",
+    "lookback_bound": "backfill_start",
+    "stale_in_flight_rows": "stale_in_flight_rows",
+    "filter_users": "listed_user_records",
+    "filter_warehouses": "listed_warehouse_records",
+    "filter_current_user": "caller_records",
+    "metrics_toggle": "records_without_metrics",
+    "epoch_ms_to_timestamp": "start_end_timestamps",
+    "table_scan": "stored_rows_without_partition",
+    "table_create": "stored_rows",
+    "compact_cluster": "stored_rows",
+    "warehouse_concurrency_peak": "warehouse_peak_concurrency",
     "triggered_ingest": "triggered_load_result",
     "command_line_run": "triggered_load_result",
     "continuous_ingest": "streaming_load_result",
