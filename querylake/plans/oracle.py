@@ -119,7 +119,69 @@ def load_queries() -> dict[str, str]:
     }
 
 
+_SUMMARY = """SELECT (SELECT c FROM cur) AS cursor, (SELECT count(*) FROM shaped) AS fetched,
+       (SELECT count(*) FROM updated) AS updated, (SELECT count(*) FROM inserted) AS inserted,
+       (SELECT count(*) FROM kept) AS unchanged,
+       (SELECT count(*) FROM kept) + (SELECT count(*) FROM updated)
+       + (SELECT count(*) FROM inserted) AS total"""
+
+_TOUCHED = """, result AS (SELECT * FROM kept UNION ALL SELECT * FROM updated
+                UNION ALL SELECT * FROM inserted),
+days AS (SELECT DISTINCT query_start_date AS d FROM (
+           SELECT query_start_date FROM updated UNION ALL SELECT query_start_date FROM inserted)
+         WHERE query_start_date IS NOT NULL)
+SELECT d AS query_start_date,
+       (SELECT count(*) FROM stored WHERE query_start_date = d) AS rows_before,
+       (SELECT count(*) FROM result WHERE query_start_date = d) AS rows_after
+FROM days"""
+
+_REFRESH = """SELECT s.query_id, s.query_start_time, s.status AS status_before,
+       CASE WHEN b.query_id IS NOT NULL AND s.query_start_date >= win.floor_day
+            THEN b.status ELSE s.status END AS status_after
+FROM stored s CROSS JOIN win
+LEFT JOIN (SELECT * FROM shaped WHERE query_id IS NOT NULL) b ON s.query_id = b.query_id
+WHERE s.status IN ('QUEUED', 'RUNNING')"""
+
+
+def _strip_output(sql: str, output: str) -> str:
+    return sql[: sql.rindex(output)] if output else sql
+
+
+def poll_replay(clocks=("2026-10-15 12:00:00", "2026-10-17 12:00:00", "2026-10-25 12:00:00"),
+                period: str = "7 days") -> str:
+    """Successive loads from an empty table: each poll's stored rows are the previous
+    poll's result."""
+    stored = _EMPTY_STORED
+    parts = []
+    for i, clock in enumerate(clocks, start=1):
+        counts = (f"SELECT CAST({i} AS INTEGER) AS poll, (SELECT c FROM cur) AS cursor, "
+                  "(SELECT count(*) FROM shaped) AS fetched, (SELECT count(*) FROM updated) AS updated, "
+                  "(SELECT count(*) FROM inserted) AS inserted, "
+                  "(SELECT count(*) FROM r) AS total, "
+                  + ", ".join(f"(SELECT count(*) FROM r WHERE status = '{st}') AS {st.lower()}"
+                              for st in ("CANCELED", "FAILED", "FINISHED", "QUEUED", "RUNNING")))
+        with_result = (", r AS (SELECT * FROM kept UNION ALL SELECT * FROM updated "
+                       "UNION ALL SELECT * FROM inserted)\n")
+        parts.append(load_result(clock, _cursor(clock, period), stored=stored,
+                                 output=with_result + counts))
+        stored = load_result(clock, _cursor(clock, period), stored=stored)
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+def report_queries() -> dict[str, str]:
+    """Statements of what the default triggered load did."""
+    run = dict(as_of="2026-10-21 12:00:00",
+               window_start=_cursor("2026-10-21 12:00:00", "7 days"))
+    return {
+        "merge_change_summary": load_result(**run, output=_SUMMARY),
+        "touched_days": load_result(**run, output=_TOUCHED),
+        "late_update_refresh": load_result(**run, output=_REFRESH),
+        "multi_poll_replay": poll_replay(),
+    }
+
+
 def oracle_queries() -> dict[str, str]:
     out = {job: read_sql(f) for job, f in ORACLE_FILES.items()}
     out.update(load_queries())
+    out.update(report_queries())
     return out

@@ -1,8 +1,7 @@
 -- The history table after one load, stated without MERGE: stored rows outside the merge,
--- matched stored rows in their new state, and inserted batch rows.  Placeholders:
--- {as_of} run clock and landing cut-off, {window_start} SQL for the window start,
--- {window_end}, {stored} the stored rows, {batch_filter} and {metrics} run options,
--- {output} which part to return.
+-- matched stored rows in their new state, and inserted batch rows.  The placeholders in
+-- braces take the run clock (also the landing cut-off), the window start and end, the
+-- stored rows, the run's record filter and metrics option, and the part to return.
 WITH stored AS ({stored}),
 cur AS (SELECT {window_start} AS c),
 win AS (

@@ -25,3 +25,13 @@ def test_upsert_parts_at_larger_scale(spark, job):
 
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert_same(getattr(jobs, job)(spark, sf), duck(sf), load_queries()[job])
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", ["merge_change_summary", "touched_days", "late_update_refresh",
+                                 "multi_poll_replay"])
+def test_load_reports_match_sql(spark, job, dataset):
+    from querylake.plans.oracle import report_queries
+
+    folder = data_dir(dataset)
+    assert_same(getattr(jobs, job)(spark, folder), duck(folder), report_queries()[job])
