@@ -27,8 +27,10 @@ from querylake.session import (
     list_dirs, new_run_id, path_exists, read_marker, remove_own_folder, work_root, write_marker,
 )
 
-# Rows per data file when a publish or compaction lays out a day.
+# Rows per data file when a publish or compaction lays out a day, and the file size below
+# which a day's files count as fragmented.
 ROWS_PER_FILE = 1_000_000
+BYTES_PER_FILE = 256 * 1024 * 1024
 EVOLVED_PROPERTY = "querylake.added_columns"
 INCARNATION_PROPERTY = "querylake.incarnation"
 
@@ -325,30 +327,46 @@ class HistoryTable:
 
     # ---- compaction --------------------------------------------------------------------
 
-    def file_layout(self) -> DataFrame:
-        """Per day partition: data files, rows."""
-        return (self.spark.table(self.name)
-                .select(PARTITION_COLUMN, F.col("_metadata.file_path").alias("file"))
-                .groupBy(PARTITION_COLUMN)
-                .agg(F.countDistinct("file").alias("files"), F.count(F.lit(1)).alias("rows")))
+    def location(self) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+    def file_layout(self) -> list[tuple]:
+        """Per day partition: (day, data files, bytes), from a file listing alone (no scan
+        of the data)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.location())
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        prefix = PARTITION_COLUMN + "="
+        out = []
+        if not fs.exists(root):
+            return out
+        for part in fs.listStatus(root):
+            name = part.getPath().getName()
+            if not part.isDirectory() or not name.startswith(prefix):
+                continue
+            value = name[len(prefix):]
+            day = None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
+            files = [f for f in fs.listStatus(part.getPath())
+                     if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+            out.append((day, len(files), sum(f.getLen() for f in files)))
+        return out
 
-    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list:
+    def compact(self, bytes_per_file: int = BYTES_PER_FILE) -> list:
         """Rewrite fragmented days into files clustered by start time; rows do not change.
-        A day needs it when it holds more files than its rows call for."""
-        layout = self.file_layout().collect()
-        need = [r for r in layout if r["files"] > max(1, math.ceil(r["rows"] / rows_per_file))]
+        A day needs it when it holds more files than its size calls for."""
+        need = [d for d, files, size in self.file_layout()
+                if files > max(1, math.ceil(size / bytes_per_file))]
         if not need:
             return []
-        days = [r[PARTITION_COLUMN] for r in need]
-        dated = [d for d in days if d is not None]
+        dated = [d for d in need if d is not None]
         cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
-        if None in days:
+        if None in need:
             cond = cond | F.col(PARTITION_COLUMN).isNull()
         publish_id = "compact-" + new_run_id()
-        self.stage(self.spark.table(self.name).where(cond), days, publish_id, days,
-                   sum(r["rows"] for r in need))
+        self.stage(self.spark.table(self.name).where(cond), need, publish_id)
         self.publish_staged(publish_id)
-        return days
+        return need
 
 
 def _iso(days) -> list:

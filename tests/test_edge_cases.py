@@ -228,3 +228,24 @@ def test_i7_missing_bound_or_caller_raises_before_reading(spark):
         filter_current_user(df, 0)
     with pytest.raises(MissingCurrentUser):
         filter_current_user(df, None)
+
+
+def test_compaction_merges_fragmented_days_and_keeps_rows(spark):
+    from .helpers import spark_rows
+
+    t = new_table(spark, [_row("a"), _row("b", start="2024-01-13 09:00:00")])
+    extra = table_rows(spark, [_row("c"), _row("d"), _row(None)])
+    for i in range(3):
+        extra.where(F.lit(i) >= 0).repartition(2).write.insertInto(t.name)
+    before = spark_rows(t.read())
+    layout = {d: n for d, n, _ in t.file_layout()}
+    assert layout[datetime(2024, 1, 14).date()] > 1
+    rewritten = t.compact()
+    assert datetime(2024, 1, 14).date() in rewritten
+    assert spark_rows(t.read()) == before
+    layout = {d: n for d, n, _ in t.file_layout()}
+    assert all(n == 1 for n in layout.values())
+    ordered = [r["query_start_time"] for r in
+               spark.read.parquet(t.spark.table(t.name).where(
+                   "query_start_date = DATE'2024-01-14'").inputFiles()[0]).collect()]
+    assert ordered == sorted(ordered)
