@@ -146,6 +146,25 @@ def warehouse_concurrency_peak(rows: DataFrame, bucket_ms: int = 60_000) -> Data
                     "peak"))
 
 
+def _metric(name: str) -> Column:
+    """A metric of the string map as BIGINT; NULL when absent or not an integer."""
+    return F.col("metrics").getItem(name).try_cast("bigint")
+
+
+def warehouse_io_daily(rows: DataFrame) -> DataFrame:
+    """Per UTC day and warehouse: I/O from the metrics maps, to see which warehouses read,
+    spill and hit the result cache most."""
+    return (rows.where(F.col("query_start_time").isNotNull() & F.col("warehouse_id").isNotNull())
+            .groupBy(utc_date(F.col("query_start_time")).alias("day"), "warehouse_id")
+            .agg(F.count(F.lit(1)).alias("queries"),
+                 F.count("metrics").alias("with_metrics"),
+                 F.sum(_metric("read_bytes")).alias("read_bytes"),
+                 F.sum(_metric("rows_read_count")).alias("rows_read"),
+                 F.sum(_metric("spill_to_disk_bytes")).alias("spilled_bytes"),
+                 _count_if(F.col("metrics").getItem("result_from_cache") == "true")
+                 .alias("cache_hits")))
+
+
 def in_flight_age(rows: DataFrame, as_of, lookback_days: int = 3) -> DataFrame:
     """Stored queries still queued or running at the run clock: age and whether the
     cursor still refreshes them (exact status and start within the lookback)."""

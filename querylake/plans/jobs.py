@@ -521,6 +521,10 @@ def current_state_view(spark, landing_dir):
     return current_state(stored_rows(spark, landing_dir))
 
 
+def warehouse_io_daily(spark, landing_dir):
+    return R.warehouse_io_daily(stored_rows(spark, landing_dir))
+
+
 def in_flight_age(spark, landing_dir, as_of: str = RUN_CLOCK):
     return R.in_flight_age(stored_rows(spark, landing_dir), as_of)
 
