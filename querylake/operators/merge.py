@@ -5,9 +5,10 @@ the stored row lies in scope: its start date is on or after the floor, the UTC d
 load window's start.  Matched stored rows take every batch column (NULLs included) and keep
 columns the batch lacks; unmatched batch rows are inserted; everything else is kept.
 
-The batch holds at most one row per non-NULL key, so one full outer join on the key
-classifies every row with a single shuffle of each side.  NULL-key rows bypass the join:
-they would otherwise all hash to one task.
+The batch holds at most one row per non-NULL key.  Stored rows are left-joined to it (the
+batch is broadcast when small, so stored rows are not shuffled), and batch rows are
+anti-joined to the distinct stored keys.  NULL-key rows bypass both joins: they would
+otherwise all hash to one task.
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from querylake.functions.sizing import broadcast_if_small
 from querylake.functions.timefns import utc_date
 from querylake.schema import PARTITION_COLUMN
 
 KEY = "query_id"
+# A batch with at most this many rows is broadcast to the stored rows it may match.
+BATCH_BROADCAST_MAX_ROWS = 1_000_000
 ACTION = "_merge_action"
 STORED_DATE = "_stored_date"
 UPDATE, KEEP, INSERT = "update", "keep", "insert"
@@ -45,7 +49,8 @@ def result_columns(table_columns: list[str], batch_columns: list[str]) -> list[s
 
 
 def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
-             bystanders: DataFrame | None = None) -> DataFrame:
+             bystanders: DataFrame | None = None,
+             batch_broadcast_rows: int | None = BATCH_BROADCAST_MAX_ROWS) -> DataFrame:
     """Every in-scope stored row and every batch row in its post-upsert form, tagged with
     ``_merge_action`` (update, keep, insert) and the stored row's old start date.
 
@@ -61,10 +66,15 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
         for c in batch_cols])
     out_cols = result_columns(table_cols, batch_cols)
 
-    s = scope.where(F.col(KEY).isNotNull()).withColumn("_in_s", F.lit(True))
+    # Stored rows against the batch: a left join streams the stored side (a skewed stored
+    # key can be split by adaptive execution) and, when a bounded count shows the batch
+    # small, broadcasts the batch so the stored rows are not shuffled at all.
+    s = scope.where(F.col(KEY).isNotNull())
     b = batch.where(F.col(KEY).isNotNull()).withColumn("_in_b", F.lit(True))
-    joined = s.alias("s").join(b.alias("b"), F.col(f"s.{KEY}") == F.col(f"b.{KEY}"), "full_outer")
-    in_s, in_b = F.col("s._in_s").isNotNull(), F.col("b._in_b").isNotNull()
+    b_side = broadcast_if_small(b, batch_broadcast_rows) if batch_broadcast_rows else b
+    stored_side = s.alias("s").join(b_side.alias("b"), F.col(f"s.{KEY}") == F.col(f"b.{KEY}"),
+                                    "left")
+    in_b = F.col("b._in_b").isNotNull()
 
     def pick(c: str) -> Column:
         if c == PARTITION_COLUMN:
@@ -76,9 +86,13 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
             return F.col(f"b.{c}").alias(c)
         return F.col(f"s.{c}").alias(c)
 
-    action = F.when(in_s & in_b, F.lit(UPDATE)).when(in_s, F.lit(KEEP)).otherwise(F.lit(INSERT))
-    keyed = joined.select(*[pick(c) for c in out_cols], action.alias(ACTION),
-                          F.col(f"s.{PARTITION_COLUMN}").alias(STORED_DATE))
+    action = F.when(in_b, F.lit(UPDATE)).otherwise(F.lit(KEEP))
+    keyed = stored_side.select(*[pick(c) for c in out_cols], action.alias(ACTION),
+                               F.col(f"s.{PARTITION_COLUMN}").alias(STORED_DATE))
+    # Batch rows no stored row matches: an anti join against the distinct stored keys, so a
+    # key stored many times is one row before the shuffle.
+    stored_keys = s.select(KEY).distinct()
+    unmatched = b.drop("_in_b").join(stored_keys, KEY, "left_anti")
 
     def padded(df: DataFrame, act: str, stored_date: Column) -> DataFrame:
         cols = []
@@ -94,7 +108,8 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
 
     null_stored = padded(scope.where(F.col(KEY).isNull()), KEEP, F.col(PARTITION_COLUMN))
     null_batch = padded(batch.where(F.col(KEY).isNull()), INSERT, F.lit(None).cast("date"))
-    out = keyed.unionByName(null_stored).unionByName(null_batch)
+    inserted = padded(unmatched, INSERT, F.lit(None).cast("date"))
+    out = keyed.unionByName(inserted).unionByName(null_stored).unionByName(null_batch)
     if bystanders is not None:
         out = out.unionByName(padded(bystanders, KEEP, F.col(PARTITION_COLUMN)))
     return out
