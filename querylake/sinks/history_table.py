@@ -29,7 +29,7 @@ from querylake.session import (
 
 # Rows per data file when a publish or compaction lays out a day, and the file size below
 # which a day's files count as fragmented.
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 500_000
 BYTES_PER_FILE = 256 * 1024 * 1024
 EVOLVED_PROPERTY = "querylake.added_columns"
 INCARNATION_PROPERTY = "querylake.incarnation"
