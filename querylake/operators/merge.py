@@ -50,7 +50,7 @@ def result_columns(table_columns: list[str], batch_columns: list[str]) -> list[s
 
 def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
              bystanders: DataFrame | None = None,
-             batch_broadcast_rows: int | None = BATCH_BROADCAST_MAX_ROWS) -> DataFrame:
+             broadcast_batch: bool | None = None) -> DataFrame:
     """Every in-scope stored row and every batch row in its post-upsert form, tagged with
     ``_merge_action`` (update, keep, insert) and the stored row's old start date.
 
@@ -58,6 +58,7 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
     columns without the partition column and may add new ones.  Shared columns are cast to
     the table's types.  ``bystanders`` are stored rows outside the scope that share a day
     with batch rows: they cannot match but are kept, so rewriting their day keeps them.
+    ``broadcast_batch`` says whether the batch is proven small (None: count it here).
     """
     table_cols = scope.columns
     batch_cols = [c for c in batch.columns if c != PARTITION_COLUMN]
@@ -71,7 +72,10 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
     # small, broadcasts the batch so the stored rows are not shuffled at all.
     s = scope.where(F.col(KEY).isNotNull())
     b = batch.where(F.col(KEY).isNotNull()).withColumn("_in_b", F.lit(True))
-    b_side = broadcast_if_small(b, batch_broadcast_rows) if batch_broadcast_rows else b
+    if broadcast_batch is None:
+        b_side = broadcast_if_small(b, BATCH_BROADCAST_MAX_ROWS)
+    else:
+        b_side = F.broadcast(b) if broadcast_batch else b
     stored_side = s.alias("s").join(b_side.alias("b"), F.col(f"s.{KEY}") == F.col(f"b.{KEY}"),
                                     "left")
     in_b = F.col("b._in_b").isNotNull()

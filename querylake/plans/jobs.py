@@ -423,9 +423,7 @@ def json_landing_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     nulls = landed.where(F.col("query_id").isNull()).select(*LANDED_FEED_COLUMNS)
     batch = project_history(latest.unionByName(nulls)).persist()
     try:
-        earliest = batch.agg(F.min("query_start_time")).collect()[0][0]
-        if earliest is not None:
-            table.upsert(batch, earliest)
+        table.upsert(batch)
     finally:
         batch.unpersist()
     return table.read()

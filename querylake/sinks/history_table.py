@@ -243,32 +243,47 @@ class HistoryTable:
         return read_marker(self.spark,
                            f"{self._staging_root()}/{publish_id}/_MANIFEST") is not None
 
-    def upsert(self, batch: DataFrame, window_start, include_undated: bool = False,
+    def upsert(self, batch: DataFrame, window_start=None, include_undated: bool = False,
                floor: date | None = None, publish_id: str | None = None,
                count_table: bool = True) -> MergeReport:
         """Write ``batch`` (shaped rows, at most one per non-NULL query_id) so the table
         holds each query's latest state; never deletes rows.
 
-        Only stored rows on or after the floor (the UTC date of ``window_start`` unless
-        given) can match; with ``include_undated`` stored rows without a start date can
-        match too.  Only days that gain, lose or change rows are staged and rewritten.
-        ``count_table`` adds the table's row counts to the report.
+        Only stored rows on or after the floor can match: the UTC date of ``window_start``,
+        or of the batch's earliest start when neither is given.  With ``include_undated``
+        stored rows without a start date can match too.  Only days that gain, lose or change
+        rows are staged and rewritten.  ``count_table`` adds the table's row counts to the
+        report.
         """
         publish_id = publish_id or new_run_id()
-        if floor is None:
-            floor = utc_day(window_start)
         types = self.types()
         self.add_columns([(c, t) for c, t in batch.dtypes
                           if c not in types and c != PARTITION_COLUMN])
         types = self.types()
 
-        stored = self.read()
-        scope = M.merge_scope(stored, floor, include_undated)
+        # One pass over the batch: earliest day, keyed rows, and the days it writes into.
+        day = utc_date(F.col("query_start_time"))
+        profile = batch.agg(F.min(day).alias("first_day"),
+                            F.count(F.lit(1)).alias("rows"),
+                            F.count(M.KEY).alias("keyed"),
+                            F.collect_set(day).alias("days"),
+                            F.max(day.isNull().cast("int")).alias("undated")).collect()[0]
+        if floor is None and window_start is not None:
+            floor = utc_day(window_start)
+        if profile["rows"] == 0:
+            total = self.spark.table(self.name).count() if count_table else None
+            return MergeReport(window_start=window_start, floor=floor, fetched=0, updated=0,
+                               inserted=0, unchanged=total, total=total)
+        if floor is None:
+            floor = profile["first_day"]
         # Days the batch writes into below the floor (or the NULL-date day when it is not
         # in scope) are rewritten too, so their stored rows must come along unchanged.
-        low = (batch.select(utc_date(F.col("query_start_time")).alias("d"))
-               .where(F.col("d").isNull() | (F.col("d") < F.lit(floor))).distinct().collect())
-        low_days = [r["d"] for r in low if r["d"] is not None or not include_undated]
+        low_days = [d for d in profile["days"] if d < floor]
+        if profile["undated"] and not include_undated:
+            low_days.append(None)
+
+        stored = self.read()
+        scope = M.merge_scope(stored, floor, include_undated)
         bystanders = None
         if low_days:
             dated = [d for d in low_days if d is not None]
@@ -276,7 +291,8 @@ class HistoryTable:
             if None in low_days:
                 cond = cond | F.col(PARTITION_COLUMN).isNull()
             bystanders = stored.where(cond)
-        classified = M.classify(scope, batch, types, bystanders).persist(
+        small = profile["keyed"] <= M.BATCH_BROADCAST_MAX_ROWS
+        classified = M.classify(scope, batch, types, bystanders, broadcast_batch=small).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
             stats = (classified.groupBy(M.ACTION, M.STORED_DATE, PARTITION_COLUMN)
@@ -317,7 +333,7 @@ class HistoryTable:
         day_counts = sorted(((d, before.get(d, 0), after.get(d, 0)) for d in batch_days
                              if d is not None), key=lambda t: t[0])
         return MergeReport(
-            window_start=window_start, floor=floor,
+            window_start=window_start if window_start is not None else floor, floor=floor,
             fetched=counts[M.INSERT] + matched_keys,
             updated=counts[M.UPDATE], inserted=counts[M.INSERT],
             unchanged=(None if total_after is None

@@ -68,10 +68,7 @@ class MicroBatchUpsert:
         batch = add_columns(project_history(batch), self.extra_columns)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            earliest = batch.agg(F.min("query_start_time")).collect()[0][0]
-            if earliest is None:
-                return
-            self.table.upsert(batch, earliest, include_undated=True, publish_id=publish_id,
+            self.table.upsert(batch, include_undated=True, publish_id=publish_id,
                               count_table=False)
         finally:
             batch.unpersist()
