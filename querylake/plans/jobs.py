@@ -418,7 +418,7 @@ def json_landing_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     records, quarantine = J.split_landing(json_lines(spark, landing_dir))
     quarantine.write.mode("overwrite").saveAsTable(
         f"{table.catalog}.{table.schema}.{table.table}_quarantine")
-    landed = with_fetch_info(records, fetches(spark, landing_dir))
+    landed = with_fetch_info(records, fetches(spark, landing_dir), how="left")
     latest = latest_by(landed, record_order(landed, [F.col("line_no")]), LANDED_FEED_COLUMNS)
     nulls = landed.where(F.col("query_id").isNull()).select(*LANDED_FEED_COLUMNS)
     batch = project_history(latest.unionByName(nulls)).persist()

@@ -32,9 +32,11 @@ def unfiltered(fetches: DataFrame) -> Column:
             & (F.col("warehouse_ids").isNull() | (F.size("warehouse_ids") == 0)))
 
 
-def with_fetch_info(records: DataFrame, fetches: DataFrame, landed_by=None) -> DataFrame:
+def with_fetch_info(records: DataFrame, fetches: DataFrame, landed_by=None,
+                    how: str = "inner") -> DataFrame:
     """Attach each record's fetch window and landing time; optionally keep only records
-    whose fetch had landed by ``landed_by``.
+    whose fetch had landed by ``landed_by``.  With ``how="left"`` records of a fetch missing
+    from the manifest are kept, with NULL window fields (they order before any fetch).
 
     The manifest has one row per fetch, far fewer than records; it is broadcast only after
     a bounded count shows it small, else the planner shuffles both sides.
@@ -43,7 +45,7 @@ def with_fetch_info(records: DataFrame, fetches: DataFrame, landed_by=None) -> D
                               "landed_at")
     if landed_by is not None:
         manifest = manifest.where(F.col("landed_at") <= ts_literal(landed_by))
-    return records.join(broadcast_if_small(manifest), "fetch_id", "inner")
+    return records.join(broadcast_if_small(manifest), "fetch_id", how)
 
 
 def history_scan(feed: DataFrame, lo, hi) -> DataFrame:

@@ -59,3 +59,19 @@ def test_reset_starts_a_new_incarnation(spark, sf001):
     t.reset()
     assert t.incarnation() != first
     assert t.read().count() == 0
+
+
+def test_created_table_is_partitioned_and_commented(spark):
+    from .rows import new_table
+
+    t = new_table(spark)
+    desc = spark.sql(f"DESCRIBE TABLE {t.name}").collect()
+    cols = {r["col_name"]: r["comment"] for r in desc
+            if r["col_name"] and not r["col_name"].startswith("#")}
+    assert len(cols) == 21 and all(cols.values())
+    info = spark.sql(f"DESCRIBE TABLE EXTENDED {t.name}").collect()
+    part_rows = [r["col_name"] for r in info]
+    assert "# Partition Information" in part_rows
+    assert "query_start_date" in part_rows[part_rows.index("# Partition Information"):]
+    t.create_if_absent()
+    assert t.read().count() == 0
