@@ -44,11 +44,6 @@ def utc_midnight(ts: Column) -> Column:
     return F.timestamp_millis(F.floor(F.unix_millis(ts) / F.lit(MS_PER_DAY)) * F.lit(MS_PER_DAY))
 
 
-def date_start(day: Column) -> Column:
-    """Midnight UTC at the start of a DATE."""
-    return F.timestamp_millis(F.unix_date(day).cast("long") * F.lit(MS_PER_DAY))
-
-
 def period_ms(period: Column) -> Column:
     """Length in milliseconds of a backfill period such as '7 days' or '24 hours'; else NULL."""
     n = F.regexp_extract(period, PERIOD_PATTERN, 1)

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querylake.functions.timefns import MS_PER_DAY, midnight_of, to_epoch_ms, ts_literal
+from querylake.functions.timefns import midnight_of, to_epoch_ms, ts_literal
 from querylake.schema import IN_FLIGHT_STATUSES, STRING_MAP
 
 
@@ -87,7 +87,7 @@ def filter_in_flight(table_rows: DataFrame, as_of, lookback_days: int = 3) -> Da
 
 
 __all__ = [
-    "MS_PER_DAY", "MissingCurrentUser", "MissingWindowBound", "drop_metrics",
+    "MissingCurrentUser", "MissingWindowBound", "drop_metrics",
     "filter_current_user", "filter_in_flight", "filter_time_range", "filter_users",
     "filter_warehouses", "in_flight_horizon", "require_current_user", "require_window",
 ]

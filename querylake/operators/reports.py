@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querylake.functions.text import error_class, fingerprint
-from querylake.functions.timefns import MS_PER_DAY, date_start, utc_date, ts_literal
+from querylake.functions.timefns import MS_PER_DAY, ts_literal, utc_date
 from querylake.operators.filters import in_flight_horizon
 from querylake.schema import IN_FLIGHT_STATUSES, PARTITION_COLUMN
 
@@ -237,5 +237,3 @@ def stale_in_flight_rows(rows: DataFrame, latest: DataFrame, as_of,
             .select("query_id", "query_start_time", F.col("status").alias("stored_status"),
                     "latest_status"))
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["date_start"]

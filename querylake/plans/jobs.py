@@ -13,13 +13,11 @@ windows and setting ids are those of its settings table.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylake.functions.timefns import (
-    epoch_ms_to_timestamp, lookback_bound, timestamp_to_epoch_ms, ts_literal, utc_date_of_ms,
+    epoch_ms_to_timestamp, lookback_bound, timestamp_to_epoch_ms, utc_date_of_ms,
 )
 from querylake.operators import landing_checks as checks
 from querylake.operators import merge as M
@@ -36,7 +34,7 @@ from querylake.operators.latest import current_state, latest_records
 from querylake.operators.shaping import add_columns, project_history, read_column_expressions
 from querylake.plans.loader import Landing, QueryHistoryLoader
 from querylake.plans.settings import LoaderSettings, read_run_config, validate_run_configs
-from querylake.schema import LANDED_FEED_COLUMNS, PARTITION_COLUMN, TABLE_COLUMNS
+from querylake.schema import LANDED_FEED_COLUMNS, PARTITION_COLUMN
 from querylake.session import new_run_id, work_root
 from querylake.sinks.history_table import HistoryTable, utc_day
 from querylake.sources import json_records as J
@@ -567,5 +565,3 @@ def late_first_seen(spark, landing_dir):
 def state_regressions(spark, landing_dir):
     return checks.state_regressions(feed(spark, landing_dir), fetches(spark, landing_dir))
 
-
-_unused = (date, ts_literal, TABLE_COLUMNS, keep_time_range)

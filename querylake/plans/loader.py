@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from querylake.functions.sizing import broadcast_if_small
-from querylake.functions.timefns import as_utc, to_epoch_ms
+from querylake.functions.timefns import as_utc
 from querylake.operators.filters import (
     drop_metrics, filter_current_user, filter_users, filter_warehouses, require_current_user,
     require_window,
@@ -136,6 +136,3 @@ class QueryHistoryLoader:
         self.table.compact()
         return report
 
-
-def window_ms(lo, hi) -> tuple[int, int]:
-    return to_epoch_ms(lo), to_epoch_ms(hi)
