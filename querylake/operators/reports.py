@@ -77,6 +77,19 @@ def duration_percentiles(rows: DataFrame, accuracy: int = 20_000) -> DataFrame:
                     F.col("_q")[1].cast("double").alias("p95")))
 
 
+def daily_duration_percentiles(rows: DataFrame, accuracy: int = 20_000) -> DataFrame:
+    """Per UTC day and warehouse: approximate p50, p95 and p99 of final queries' duration,
+    to follow latency over time when sizing warehouses."""
+    q = F.percentile_approx(F.col("duration"), [0.5, 0.95, 0.99], accuracy)
+    return (rows.where((F.col("is_final") == F.lit(True)) & F.col("warehouse_id").isNotNull()
+                       & F.col("duration").isNotNull() & F.col("query_start_time").isNotNull())
+            .groupBy(utc_date(F.col("query_start_time")).alias("day"), "warehouse_id")
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+            .select("day", "warehouse_id", "n", F.col("_q")[0].cast("double").alias("p50"),
+                    F.col("_q")[1].cast("double").alias("p95"),
+                    F.col("_q")[2].cast("double").alias("p99")))
+
+
 def distinct_users_approx(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active users per UTC day (HyperLogLog++)."""
     return (rows.where(F.col("query_start_time").isNotNull())

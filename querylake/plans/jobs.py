@@ -497,6 +497,10 @@ def duration_percentiles(spark, landing_dir):
     return R.duration_percentiles(stored_rows(spark, landing_dir))
 
 
+def daily_duration_percentiles(spark, landing_dir):
+    return R.daily_duration_percentiles(stored_rows(spark, landing_dir))
+
+
 def distinct_users_approx(spark, landing_dir):
     return R.distinct_users_approx(stored_rows(spark, landing_dir))
 

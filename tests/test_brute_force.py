@@ -174,3 +174,25 @@ def test_current_state_view_one_row_per_key(spark, dataset):
                 g["status"] == "RUNNING", g["query_start_date"] is not None,
                 g["query_start_date"] or 0)
         assert gkey == key
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_daily_duration_percentiles_within_one_percent(spark, dataset):
+    from datetime import timezone
+
+    folder = data_dir(dataset)
+    values = defaultdict(list)
+    for r in jobs.stored_rows(spark, folder).collect():
+        if (r["is_final"] is True and r["warehouse_id"] is not None and r["duration"] is not None
+                and r["query_start_time"] is not None):
+            day = r["query_start_time"].replace(tzinfo=timezone.utc).date()
+            values[(day, r["warehouse_id"])].append(r["duration"])
+    got = {(r["day"], r["warehouse_id"]): r
+           for r in jobs.daily_duration_percentiles(spark, folder).collect()}
+    assert set(got) == set(values)
+    for k, vs in values.items():
+        vs.sort()
+        assert got[k]["n"] == len(vs)
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            exact = vs[max(1, math.ceil(q * len(vs))) - 1]
+            assert abs(got[k][col] - exact) <= 0.01 * abs(exact)
