@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
+from querylake.functions.sizing import broadcast_if_small
 from querylake.operators.latest import latest_records
 from querylake.operators.shaping import add_columns, project_history
 from querylake.plans.loader import apply_record_options
@@ -37,7 +38,7 @@ def stream_batch(records: DataFrame, fetches: DataFrame) -> DataFrame:
     start are dropped), plus every NULL-key record."""
     manifest = fetches.select("fetch_id", "window_end_ms")
     rows = records.where(F.col("query_start_time_ms").isNotNull()).join(
-        F.broadcast(manifest), "fetch_id", "left")
+        broadcast_if_small(manifest), "fetch_id", "left")
     latest = latest_records(rows)
     nulls = rows.where(F.col("query_id").isNull()).select(*LANDED_FEED_COLUMNS)
     return latest.unionByName(nulls)
