@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import importlib
 import json
+import os
+import zipfile
 from dataclasses import dataclass
 
 from pyspark.sql.datasource import (
@@ -132,7 +134,49 @@ class QueryHistoryService(DataSource):
         return ServiceReader(self.options)
 
 
-def register(spark) -> None:
+_SHIPPED: set = set()
+
+
+def ship_package(spark, module_name: str) -> None:
+    """Make a locally imported package importable in Spark's Python workers by shipping it
+    as a zip with ``addPyFile`` (once per session).  Installed packages need nothing; the
+    zip is written under the work folder when that is a local path."""
+    from querylake.session import new_run_id, work_root
+
+    top = module_name.split(".")[0]
+    pkg = importlib.import_module(top)
+    if not getattr(pkg, "__file__", None):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(pkg.__file__))
+    key = (id(spark.sparkContext), pkg_dir)
+    if key in _SHIPPED:
+        return
+    root = work_root(spark)
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
+    if not root.startswith("/"):
+        _SHIPPED.add(key)
+        return
+    folder = os.path.join(root, "pyfiles")
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"{top}-{new_run_id()}.zip")
+    base = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, dirnames, filenames in os.walk(pkg_dir):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in filenames:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(key)
+
+
+def register(spark, client: str | None = None) -> None:
+    """Register the data source; ship this package and the client's to the workers."""
+    ship_package(spark, "querylake")
+    if client:
+        ship_package(spark, client.partition(":")[0])
     spark.dataSource.register(QueryHistoryService)
 
 
@@ -140,7 +184,7 @@ def read_service(spark, client: str, start_ms: int, end_ms: int, user_ids=None,
                  warehouse_ids=None, include_metrics: bool = True,
                  slice_ms: int = DEFAULT_SLICE_MS, **client_options):
     """Records whose query started in ``[start_ms, end_ms)``, pulled in parallel slices."""
-    register(spark)
+    register(spark, client)
     pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
     reader = (spark.read.format(SOURCE_NAME).option("pushdown", pushdown)
               .option("client", client).option("start_ms", start_ms).option("end_ms", end_ms)
