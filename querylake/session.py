@@ -52,6 +52,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def modified_ms(spark: SparkSession, path: str) -> int | None:
+    """Modification time of a file in epoch milliseconds, or None when absent."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return None
+    return int(fs.getFileStatus(jpath).getModificationTime())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (staging data)."""
     fs, jpath = _fs_and_path(spark, path)

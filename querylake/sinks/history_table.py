@@ -24,7 +24,8 @@ from querylake.operators.cursor import resume_cursor
 from querylake.operators.filters import in_flight_horizon
 from querylake.schema import COLUMN_COMMENTS, PARTITION_COLUMN, TABLE_FIELDS
 from querylake.session import (
-    list_dirs, new_run_id, path_exists, read_marker, remove_own_folder, work_root, write_marker,
+    list_dirs, modified_ms, new_run_id, path_exists, read_marker, remove_own_folder, work_root,
+    write_marker,
 )
 
 # Rows per data file when a publish or compaction lays out a day, and the file size below
@@ -231,11 +232,14 @@ class HistoryTable:
                        f"({quote(PARTITION_COLUMN)} = {value})")
 
     def finish_pending(self) -> int:
-        """Publish stagings left by an interrupted run; returns how many were finished."""
+        """Publish stagings left by an interrupted run, in the order they were staged;
+        returns how many were finished."""
         done = 0
         root = self._staging_root()
         if path_exists(self.spark, root):
-            for pid in list_dirs(self.spark, root):
+            pending = list_dirs(self.spark, root)
+            staged_at = {p: modified_ms(self.spark, f"{root}/{p}/_MANIFEST") for p in pending}
+            for pid in sorted(pending, key=lambda p: (staged_at[p] is not None, staged_at[p] or 0)):
                 done += int(self.publish_staged(pid))
         return done
 
