@@ -72,7 +72,7 @@ def _ts(text: str) -> str:
 
 def _cursor(as_of: str, period: str) -> str:
     """The resume cursor over ``stored`` at ``as_of`` with a backfill period."""
-    day = f"date_trunc('day', {_ts(as_of)})"
+    day = f"timezone('UTC', date_trunc('day', timezone('UTC', {_ts(as_of)})))"
     return (f"coalesce((SELECT min(query_start_time) FROM stored "
             f"WHERE status IN ('QUEUED', 'RUNNING') "
             f"AND query_start_time >= {day} - INTERVAL 3 DAY), "

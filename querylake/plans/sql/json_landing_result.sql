@@ -24,7 +24,7 @@ shaped AS (
          user_id, user_name, spark_ui_url, warehouse_id, error_message, rows_produced, metrics,
          is_final, channel_used, duration, executed_as_user_id, executed_as_user_name,
          plans_state, statement_type,
-         CAST(make_timestamptz(query_start_time_ms * 1000) AS DATE) AS query_start_date
+         CAST(make_timestamp(query_start_time_ms * 1000) AS DATE) AS query_start_date
   FROM latest
 ),
 win AS (SELECT min(query_start_date) AS floor_day FROM shaped)

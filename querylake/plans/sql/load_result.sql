@@ -6,7 +6,7 @@ WITH stored AS ({stored}),
 cur AS (SELECT {window_start} AS c),
 win AS (
   SELECT epoch_us(c) // 1000 AS lo, epoch_us({window_end}) // 1000 AS hi,
-         CAST(c AS DATE) AS floor_day, {as_of} AS landed_by
+         CAST(timezone('UTC', c) AS DATE) AS floor_day, {as_of} AS landed_by
   FROM cur
 ),
 landed AS (
@@ -39,7 +39,7 @@ shaped AS (
          {metrics} AS metrics,
          is_final, channel_used, duration, executed_as_user_id, executed_as_user_name,
          plans_state, statement_type,
-         CAST(make_timestamptz(query_start_time_ms * 1000) AS DATE) AS query_start_date
+         CAST(make_timestamp(query_start_time_ms * 1000) AS DATE) AS query_start_date
   FROM batch
   WHERE {batch_filter}
 ),
