@@ -117,3 +117,13 @@ def test_multi_poll_replay_takes_three_cursor_branches(spark, sf001):
     for r in rows:
         assert r["total"] >= sum(r[k] for k in ("canceled", "failed", "finished", "queued",
                                                 "running"))
+
+
+def test_validation_splits_every_record(spark, sf001):
+    from querylake.operators import landing_checks as checks
+
+    validated = checks.validate_landed(jobs.feed(spark, sf001), jobs.fetches(spark, sf001))
+    passed = checks.passing_rows(validated).count()
+    failed_records = validated.where(F.size("rules") > 0).count()
+    assert passed + failed_records == jobs.feed(spark, sf001).count()
+    assert jobs.landed_feed_validation(spark, sf001).count() >= failed_records
