@@ -99,7 +99,12 @@ class HistoryTable:
             f"TBLPROPERTIES ({_sql_string(INCARNATION_PROPERTY)} = {_sql_string(new_run_id())})")
 
     def reset(self) -> None:
-        """Drop the table and its data, and recreate it empty in the base schema."""
+        """Drop the table and its data (and the streaming load's record-order companion),
+        and recreate it empty in the base schema."""
+        companion = ".".join(quote(p) for p in (self.catalog, self.schema,
+                                                 f"{self.table}__record_order"))
+        if not self.table.endswith("__record_order"):
+            self.spark.sql(f"DROP TABLE IF EXISTS {companion}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.create_if_absent()
 

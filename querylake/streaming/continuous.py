@@ -4,13 +4,14 @@ The landing folder receives one or more files per fetch, in landing order; the f
 source hands them out in that order (``maxFilesPerTrigger`` files per micro-batch) and
 records its progress in a checkpoint, so a restarted query resumes where it stopped.  Each
 micro-batch keeps every query's latest record within the batch (ordered by fetch window
-end, fetch id, then finality) and upserts it; because fetches arrive in landing order the
-later micro-batch always carries the later state.  Stored rows match on query_id from the
-earliest day in the batch on, and also in the partition of NULL dates.
+end, fetch id, then finality) and applies it only when it is newer than the record the
+table already holds, whose order key a companion table keeps.  So files arriving out of
+order never roll a query back.  Stored rows match on query_id from the earliest day in the
+batch on, and also in the partition of NULL dates.
 
 Before micro-batches 8, 16, 24, ... the table is compacted.  A micro-batch's merged days
-are staged under the id of the batch, so a batch replayed after a crash re-publishes the
-same staging instead of merging twice.
+are staged before they are published; a batch replayed after a crash first finishes that
+publish, and merging it again is idempotent.
 """
 
 from __future__ import annotations
@@ -21,35 +22,40 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from querylake.functions.sizing import broadcast_if_small
-from querylake.operators.latest import latest_records
+from querylake.functions.timefns import utc_date_of_ms
+from querylake.operators.latest import latest_by, record_order
 from querylake.operators.shaping import add_columns, project_history
 from querylake.plans.loader import apply_record_options
 from querylake.plans.settings import LoaderSettings
-from querylake.schema import LANDED_FEED_COLUMNS, LANDED_FEED_SCHEMA
+from querylake.schema import LANDED_FEED_COLUMNS, LANDED_FEED_SCHEMA, PARTITION_COLUMN
 from querylake.session import work_root
 from querylake.sinks.history_table import HistoryTable
+from querylake.sinks.record_order import RecordOrderTable
 from querylake.sources.landed import read_fetches
 
 COMPACT_EVERY = 8
 
 
-def stream_batch(records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Records of one micro-batch reduced to each query's latest record (records without a
-    start are dropped), plus every NULL-key record."""
+def stream_batch(records: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of one micro-batch (those without a start dropped) as (latest record per
+    query with its ``record_order``, every NULL-key record)."""
     manifest = fetches.select("fetch_id", "window_end_ms")
     rows = records.where(F.col("query_start_time_ms").isNotNull()).join(
         broadcast_if_small(manifest), "fetch_id", "left")
-    latest = latest_records(rows)
+    latest = latest_by(rows, record_order(rows), LANDED_FEED_COLUMNS, keep_order=True)
     nulls = rows.where(F.col("query_id").isNull()).select(*LANDED_FEED_COLUMNS)
-    return latest.unionByName(nulls)
+    return latest, nulls
 
 
 class MicroBatchUpsert:
-    """foreachBatch handler: compact on schedule, then upsert the micro-batch."""
+    """foreachBatch handler: compact on schedule, then upsert the records of the batch that
+    are newer than what the table holds."""
 
     def __init__(self, table: HistoryTable, settings: LoaderSettings, fetches_path: str,
                  extra_columns=None, compact_every: int = COMPACT_EVERY):
         self.table = table
+        self.orders = RecordOrderTable(table)
+        self.orders.create_if_absent()
         self.settings = settings
         self.fetches_path = fetches_path
         self.extra_columns = extra_columns or []
@@ -57,22 +63,37 @@ class MicroBatchUpsert:
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
+        # A batch replayed after a crash first finishes what the crashed attempt staged;
+        # recomputing it afterwards is idempotent.
+        self.table.finish_pending()
+        self.orders.finish_pending()
         if (batch_id + 1) % self.compact_every == 0:
             self.table.compact()
-        publish_id = f"stream-{batch_id}"
-        if self.table.has_staging(publish_id):
-            self.table.publish_staged(publish_id)
+        latest, nulls = stream_batch(records, read_fetches(spark, self.fetches_path))
+        latest = apply_record_options(latest, self.settings)
+        nulls = apply_record_options(nulls, self.settings)
+        starts = latest.select("query_start_time_ms").unionByName(
+            nulls.select("query_start_time_ms"))
+        first = starts.agg(F.min("query_start_time_ms")).collect()[0][0]
+        if first is None:
             return
-        fetches = read_fetches(spark, self.fetches_path)
-        batch = stream_batch(records, fetches)
-        batch = apply_record_options(batch, self.settings)
-        batch = add_columns(project_history(batch), self.extra_columns)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        floor = utc_day_of_ms(first)
+        stored = self.orders.newest(floor)
+        winners = (latest.join(stored, "query_id", "left")
+                   .where(F.col("_stored_order").isNull()
+                          | (F.col("record_order") > F.col("_stored_order")))
+                   .drop("_stored_order")
+                   .withColumn(PARTITION_COLUMN, utc_date_of_ms(F.col("query_start_time_ms")))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            self.table.upsert(batch, include_undated=True, publish_id=publish_id,
-                              count_table=False)
+            applied = winners.select(*LANDED_FEED_COLUMNS).unionByName(nulls)
+            batch = add_columns(project_history(applied), self.extra_columns)
+            self.table.upsert(batch, floor=floor, include_undated=True,
+                              publish_id=f"stream-{batch_id}", count_table=False)
+            self.orders.replace(winners.select("query_id", "record_order", PARTITION_COLUMN),
+                                floor, publish_id=f"stream-{batch_id}")
         finally:
-            batch.unpersist()
+            winners.unpersist()
 
 
 def continuous_ingest(spark: SparkSession, settings: LoaderSettings, landing_path: str,
@@ -107,3 +128,10 @@ def continuous_ingest(spark: SparkSession, settings: LoaderSettings, landing_pat
     else:
         writer = writer.trigger(processingTime=f"{int(settings.trigger_interval or 30)} seconds")
     return writer.start()
+
+
+def utc_day_of_ms(ms: int):
+    """UTC calendar date of an epoch-millisecond instant."""
+    from datetime import date
+
+    return date.fromordinal(date(1970, 1, 1).toordinal() + ms // 86_400_000)
