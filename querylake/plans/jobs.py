@@ -428,20 +428,14 @@ def json_landing_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def landed_feed_validation(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every landed record and rule it fails.  Failures go to a quarantine table; records
-    that fail no rule are passed on unchanged to a validated table."""
+    """Every landed record and rule it fails; failures also go to a quarantine table.
+    Records that fail no rule flow on unchanged (``landing_checks.passing_rows``) without
+    being copied."""
     validated = checks.validate_landed(feed(spark, landing_dir), fetches(spark, landing_dir))
-    validated = validated.persist()
-    try:
-        run = new_run_id()
-        root = f"{work_root(spark)}/validation/{run}"
-        checks.passing_rows(validated).write.mode("overwrite").option(
-            "path", f"{root}/validated").saveAsTable(f"landing_validated_{run}")
-        checks.failing_rows(validated).write.mode("overwrite").option(
-            "path", f"{root}/quarantine").saveAsTable(f"landing_quarantine_{run}")
-    finally:
-        validated.unpersist()
-    return spark.table(f"landing_quarantine_{run}")
+    name = f"landing_quarantine_{new_run_id()}"
+    checks.failing_rows(validated).write.mode("overwrite").option(
+        "path", f"{work_root(spark)}/quarantine/{name}").saveAsTable(name)
+    return spark.table(name)
 
 
 # ---- cursor pieces, conversions, settings -----------------------------------------------

@@ -48,9 +48,9 @@ class RecordOrderTable(HistoryTable):
         """Store the order keys of ``winners`` (query_id, record_order, query_start_date)."""
         scoped = self.read().where(scope_condition(floor, include_undated=True))
         keep = scoped.join(winners.select("query_id"), "query_id", "left_anti")
-        touched = {r[0] for r in winners.select(PARTITION_COLUMN).distinct().collect()}
-        touched |= {r[0] for r in scoped.join(winners.select("query_id"), "query_id", "left_semi")
-                    .select(PARTITION_COLUMN).distinct().collect()}
+        moved = scoped.join(winners.select("query_id"), "query_id", "left_semi")
+        touched = {r[0] for r in winners.select(PARTITION_COLUMN)
+                   .unionByName(moved.select(PARTITION_COLUMN)).distinct().collect()}
         if not touched:
             return
         dated = [d for d in touched if d is not None]

@@ -70,12 +70,13 @@ class MicroBatchUpsert:
         if (batch_id + 1) % self.compact_every == 0:
             self.table.compact()
         latest, nulls = stream_batch(records, read_fetches(spark, self.fetches_path))
-        latest = apply_record_options(latest, self.settings)
+        latest = apply_record_options(latest, self.settings).persist(StorageLevel.MEMORY_AND_DISK)
         nulls = apply_record_options(nulls, self.settings)
         starts = latest.select("query_start_time_ms").unionByName(
             nulls.select("query_start_time_ms"))
         first = starts.agg(F.min("query_start_time_ms")).collect()[0][0]
         if first is None:
+            latest.unpersist()
             return
         floor = utc_day_of_ms(first)
         stored = self.orders.newest(floor)
@@ -94,6 +95,7 @@ class MicroBatchUpsert:
                                 floor, publish_id=f"stream-{batch_id}")
         finally:
             winners.unpersist()
+            latest.unpersist()
 
 
 def continuous_ingest(spark: SparkSession, settings: LoaderSettings, landing_path: str,
