@@ -24,11 +24,15 @@ def main(argv=None, spark=None, landing_dir: str | None = None, clock=None,
         print("Incorrect number of arguments provided")
         print(USAGE)
         raise SystemExit(1)
-    from querylake.plans.settings import LoaderSettings
+    from querylake.plans.settings import InvalidSettings, LoaderSettings
 
     catalog, schema, table, mode, period, reset = args[:6]
-    settings = LoaderSettings(catalog, schema, table, pipeline_mode=mode,
-                              backfill_period=period, reset=reset, as_of=clock).validate()
+    try:
+        settings = LoaderSettings(catalog, schema, table, pipeline_mode=mode,
+                                  backfill_period=period, reset=reset, as_of=clock).validate()
+    except InvalidSettings as e:
+        print(f"invalid settings: {e.reason}")
+        raise SystemExit(2)
     if landing_dir is None:
         print("a landing folder is required (--landing PATH)")
         raise SystemExit(2)

@@ -127,3 +127,11 @@ def test_validation_splits_every_record(spark, sf001):
     failed_records = validated.where(F.size("rules") > 0).count()
     assert passed + failed_records == jobs.feed(spark, sf001).count()
     assert jobs.landed_feed_validation(spark, sf001).count() >= failed_records
+
+
+def test_command_line_rejects_bad_settings_before_reading():
+    from querylake.plans.cli import main
+
+    with pytest.raises(SystemExit) as e:
+        main(["main", "observe", "bad;name", "triggered", "7 days", "no"])
+    assert e.value.code == 2
