@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from querylake.session import new_run_id, work_root
+from querylake.sources.service import ship_package
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +30,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def map_batches(df: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` with this package made importable in the Python workers."""
+    ship_package(df.sparkSession, "querylake")
+    return df.mapInArrow(task, schema)
