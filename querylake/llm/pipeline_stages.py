@@ -24,8 +24,12 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pass_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose quality score reaches the threshold."""
-    scores = quality_classifier.quality(docs, read_table(spark, folder, "labels"), f"NOT {HELD_OUT}")
+    """Keep documents whose quality score reaches the threshold.
+
+    The model learns from the whole ``documents`` table, since few bad examples pass the rules.
+    """
+    labels, examples = read_table(spark, folder, "labels"), read_table(spark, folder, "documents")
+    scores = quality_classifier.quality(docs, labels, f"NOT {HELD_OUT}", examples)
     return _without(docs, scores.where(F.col("score") < QUALITY_THRESHOLD))
 
 

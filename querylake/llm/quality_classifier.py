@@ -121,11 +121,11 @@ def scorer(model: labelled.Model):
     return lambda text: labelled.sigmoid(slope * _margin(labelled.find_slots(ngrams(text), known), weight, bias) + level)
 
 
-def quality(docs: DataFrame, labels: DataFrame, usable: str = "true") -> DataFrame:
+def quality(docs: DataFrame, labels: DataFrame, usable: str = "true", examples: DataFrame | None = None) -> DataFrame:
     """``doc_id`` and the quality ``score`` of every document.
 
-    Learns from the ``quality`` column of ``labels``, from rows whose ``doc_id`` meets ``usable``.  Without
-    rows of both labels, every score is the share of good rows.
+    Learns from the ``quality`` column of ``labels``, from rows whose ``doc_id`` meets ``usable``; their
+    texts are in ``examples``, by default ``docs``.  Without rows of both labels, every score is the share of good rows.
     """
-    model = labelled.fit(labelled.training_rows(docs, labels, "quality", usable), ngrams, train)
+    model = labelled.fit(labelled.training_rows(docs if examples is None else examples, labels, "quality", usable), ngrams, train)
     return labelled.score(docs, model, scorer)

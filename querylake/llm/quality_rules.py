@@ -71,13 +71,20 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = [c for c in docs.columns if c.lower() not in own]
     row = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
     body = docs.select(row, F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("body"))
-    parts = body.select(
-        "row",
-        "body",
-        F.expr(f"array_remove(split(body, '{_SPACE}+'), '')").alias("words"),
-        F.expr(r"filter(split(body, '\n'), l -> l rlike '[^\\x20\\x09-\\x0D]')").alias("lines"),
-    )
-    return parts.select("row.*", *[F.expr(sql).cast("long").alias(name) for name, sql in own.items()])
+    words = F.expr(f"array_remove(split(body, '{_SPACE}+'), '')").alias("words")
+    lines = F.expr(r"filter(split(body, '\n'), l -> l rlike '[^\\x20\\x09-\\x0D]')").alias("lines")
+    parts = _computed(body, "row", [F.col("body"), words, lines])
+    measured = _computed(parts, "row", [F.expr(sql).cast("long").alias(name) for name, sql in own.items()])
+    return measured.select("row.*", *own)
+
+
+def _computed(df: DataFrame, kept: str, columns: list[Column]) -> DataFrame:
+    """Column ``kept`` and new columns, each evaluated once per row.
+
+    A plain projection would let the optimizer copy the expressions into every later filter that
+    uses them; it does not do so with what a generator returns.
+    """
+    return df.select(kept, F.inline(F.array(F.struct(*columns))))
 
 
 def failure_bits() -> Column:

@@ -87,11 +87,11 @@ def scorer(model: labelled.Model):
     return rate
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, usable: str = "true") -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, usable: str = "true", examples: DataFrame | None = None) -> DataFrame:
     """``doc_id`` and the toxicity ``score`` of every document.
 
-    Learns from the ``toxic`` column of ``labels``, from rows whose ``doc_id`` meets ``usable``.  Without
-    rows of both labels, every score is the share of toxic rows.
+    Learns from the ``toxic`` column of ``labels``, from rows whose ``doc_id`` meets ``usable``; their
+    texts are in ``examples``, by default ``docs``.  Without rows of both labels, every score is the share of toxic rows.
     """
-    model = labelled.fit(labelled.training_rows(docs, labels, "toxic", usable), terms, train)
+    model = labelled.fit(labelled.training_rows(docs if examples is None else examples, labels, "toxic", usable), terms, train)
     return labelled.score(docs, model, scorer)
