@@ -80,6 +80,16 @@ def as_utc(value: datetime | str) -> datetime:
     return value.astimezone(timezone.utc)
 
 
+def utc_of_micros(micros: int | None) -> datetime | None:
+    """The aware UTC datetime of collected epoch microseconds.
+
+    Timestamps are collected as integers because PySpark turns collected timestamps into
+    naive datetimes in the time zone of the driver's process."""
+    if micros is None:
+        return None
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def to_epoch_ms(value: datetime | str) -> int:
     """Whole epoch milliseconds of an instant, truncating sub-millisecond parts."""
     dt = as_utc(value)

@@ -75,7 +75,7 @@ def current_state(table_rows: DataFrame) -> DataFrame:
     order = F.struct(
         F.coalesce(F.col("is_final"), F.lit(False)).cast("int"),
         F.col("query_end_time"),
-        (F.col("status") == "RUNNING").cast("int"),
+        F.coalesce(F.col("status") == "RUNNING", F.lit(False)).cast("int"),
         F.col(PARTITION_COLUMN),
         content_hash(table_rows, [c for c in table_rows.columns]),
     )

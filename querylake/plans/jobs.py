@@ -215,8 +215,12 @@ def command_line_run(spark: SparkSession, landing_dir: str, clock: str = RUN_CLO
 
 # ---- upsert pieces ----------------------------------------------------------------------
 
+# End of a window that has a start only.
+NO_END = "9999-12-31 00:00:00"
+
+
 def _upsert_batch(spark, landing_dir, window_start, landed_by, extra=None) -> DataFrame:
-    recs = landing(spark, landing_dir).batch(window_start, landed_by, landed_by=landed_by)
+    recs = landing(spark, landing_dir).batch(window_start, NO_END, landed_by=landed_by)
     return add_columns(project_history(recs), extra or [])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from querylake.functions.sizing import broadcast_if_small
-from querylake.functions.timefns import as_utc
+from querylake.functions.timefns import as_utc, utc_of_micros
 from querylake.operators.filters import (
     drop_metrics, filter_current_user, filter_users, filter_warehouses, require_current_user,
     require_window,
@@ -112,8 +112,9 @@ class QueryHistoryLoader:
         s = self.settings
         if not s.incremental_load:
             return as_utc(s.start_time), as_utc(s.end_time)
-        row = self.table.cursor(self.clock, s.backfill_period).collect()[0]
-        return as_utc(row["window_start"]), as_utc(row["window_end"])
+        row = self.table.cursor(self.clock, s.backfill_period).select(
+            F.unix_micros("window_start"), F.unix_micros("window_end")).collect()[0]
+        return utc_of_micros(row[0]), utc_of_micros(row[1])
 
     def shaped_batch(self, window_start, window_end) -> DataFrame:
         records = self.landing.batch(window_start, window_end, landed_by=self.clock)
@@ -130,8 +131,11 @@ class QueryHistoryLoader:
             batch.unpersist()
 
     def run(self) -> MergeReport:
-        """A triggered run: one cycle, then compaction.  Continuous runs use
-        ``querylake.streaming.continuous``."""
+        """A triggered run: one cycle, then compaction.  A setting for continuous runs is
+        refused: ``querylake.streaming.continuous.continuous_ingest`` starts those."""
+        if self.settings.pipeline_mode == "continuous":
+            raise ValueError("pipeline_mode is 'continuous': start it with "
+                             "querylake.streaming.continuous.continuous_ingest")
         report = self.run_once()
         self.table.compact()
         return report

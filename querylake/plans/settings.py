@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querylake.functions.timefns import PERIOD_PATTERN, as_utc, parse_period
+from querylake.functions.timefns import PERIOD_PATTERN, as_utc, parse_period, utc_of_micros
 
 NAME_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*$"
 MODES = ("triggered", "continuous")
@@ -105,10 +105,13 @@ class LoaderSettings:
 
 def read_run_config(spark: SparkSession, path: str, config_id: int) -> LoaderSettings:
     """One run setting from a table of settings (small configuration data)."""
-    rows = spark.read.parquet(path).where(F.col("config_id") == F.lit(config_id)).collect()
+    times = ("start_time", "end_time", "as_of")
+    rows = (spark.read.parquet(path).where(F.col("config_id") == F.lit(config_id))
+            .withColumns({c: F.unix_micros(c) for c in times}).collect())
     if not rows:
         raise KeyError(f"no run setting {config_id}")
-    return LoaderSettings.from_row(rows[0])
+    return replace(LoaderSettings.from_row(rows[0]),
+                   **{c: utc_of_micros(rows[0][c]) for c in times})
 
 
 def _blank(c: Column) -> Column:

@@ -1,8 +1,8 @@
 """Where jobs keep durable intermediate data, and small file-system helpers.
 
 Durable scratch (staged merges, stream progress, quarantine tables) lives under the shared
-folder the cluster names in ``spark.checkpoint.dir``.  When that is unset the library falls
-back to a folder under the SQL warehouse directory and registers it as the checkpoint dir.
+folder the cluster names in ``spark.checkpoint.dir``.  When that is unset a
+local session falls back to a folder under the SQL warehouse directory; a cluster is refused.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ def work_root(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + _FALLBACK_SUBDIR
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -52,6 +54,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files in a folder."""
+    fs, jpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def modified_ms(spark: SparkSession, path: str) -> int | None:
     """Modification time of a file in epoch milliseconds, or None when absent."""
     fs, jpath = _fs_and_path(spark, path)

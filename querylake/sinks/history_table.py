@@ -24,12 +24,12 @@ from querylake.operators.cursor import resume_cursor
 from querylake.operators.filters import in_flight_horizon
 from querylake.schema import COLUMN_COMMENTS, PARTITION_COLUMN, TABLE_FIELDS
 from querylake.session import (
-    list_dirs, modified_ms, new_run_id, path_exists, read_marker, remove_own_folder, work_root,
+    folder_size, list_dirs, modified_ms, new_run_id, path_exists, read_marker, remove_own_folder, work_root,
     write_marker,
 )
 
-# Rows per data file when a publish or compaction lays out a day, and the file size below
-# which a day's files count as fragmented.
+# Size of a data file, for laying out days and for telling which are fragmented; rows per file
+# where the size is not known yet.
 ROWS_PER_FILE = 500_000
 BYTES_PER_FILE = 256 * 1024 * 1024
 EVOLVED_PROPERTY = "querylake.added_columns"
@@ -168,28 +168,41 @@ class HistoryTable:
 
     def cursor(self, as_of, backfill_period: str, lookback_days: int = 3) -> DataFrame:
         """Resume cursor of the stored table, scanning only the days that can decide it:
-        those from the earlier of the in-flight horizon and the latest stored day."""
+        those from the earlier of the in-flight horizon and the latest stored day, and the
+        partition of rows without a date."""
         days = [d for d in self.partitions() if d is not None]
         rows = self.read()
+        undated = F.col(PARTITION_COLUMN).isNull()
         if days:
             horizon_day = in_flight_horizon(as_of, lookback_days).date()
-            rows = rows.where(F.col(PARTITION_COLUMN) >= F.lit(min(horizon_day, max(days))))
+            rows = rows.where(
+                (F.col(PARTITION_COLUMN) >= F.lit(min(horizon_day, max(days)))) | undated)
         else:
-            rows = rows.where(F.lit(False))
+            rows = rows.where(undated)
         return resume_cursor(rows, as_of, backfill_period, lookback_days)
 
     # ---- writes ------------------------------------------------------------------------
 
     def _staging_root(self) -> str:
+        """Folder of this incarnation's stagings: what was staged before a reset is never
+        published into the new table."""
         safe = f"{self.catalog}.{self.schema}.{self.table}".replace("/", "_")
-        return f"{work_root(self.spark)}/staging/{safe}"
+        return f"{work_root(self.spark)}/staging/{safe}/{self.incarnation()}"
 
-    def _write_days(self, rows: DataFrame, n_rows: int | None = None) -> None:
+    def _applied_marker(self, publish_id: str) -> str:
+        return f"{self._staging_root()}_applied/{publish_id}"
+
+    def was_applied(self, publish_id: str) -> bool:
+        """Whether an upsert with this caller-given id has been published."""
+        return path_exists(self.spark, self._applied_marker(publish_id))
+
+    def _write_days(self, rows: DataFrame, size: int | None = None) -> None:
         """Replace the day partitions present in ``rows`` (dynamic overwrite), each laid out
-        in files clustered by start time.  Big writes are range-partitioned on (day, start)
-        so a hot day is split over several tasks and files."""
-        n = rows.count() if n_rows is None else n_rows
-        parts = max(1, math.ceil(n / ROWS_PER_FILE))
+        in files clustered by start time.  ``size`` is their size in bytes where known.  Big
+        writes are range-partitioned on (day, start) so a hot day is split over several tasks
+        and files."""
+        parts = max(1, math.ceil(rows.count() / ROWS_PER_FILE if size is None
+                                 else size / BYTES_PER_FILE))
         if parts == 1:
             laid_out = rows.repartition(1)
         else:
@@ -198,10 +211,25 @@ class HistoryTable:
         laid_out = laid_out.sortWithinPartitions(PARTITION_COLUMN, "query_start_time")
         laid_out.write.insertInto(self.name, overwrite=True)
 
+    def _write_whole_days(self, rows: DataFrame, files: dict[str, int]) -> None:
+        """Replace the days in ``rows``: those in ``files`` in that many files, others in one."""
+        day = F.col(PARTITION_COLUMN)
+        rest = rows
+        for iso, n in files.items():
+            one = day == F.lit(date.fromisoformat(iso))
+            rest = rest.where(~F.coalesce(one, F.lit(False)))
+            rows.where(one).repartitionByRange(n, "query_start_time").sortWithinPartitions(
+                "query_start_time").write.insertInto(self.name, overwrite=True)
+        rest.repartitionByRange(PARTITION_COLUMN).sortWithinPartitions(
+            PARTITION_COLUMN, "query_start_time").write.insertInto(self.name, overwrite=True)
+
     def stage(self, rows: DataFrame, days: list, publish_id: str,
-              present: list | None = None, n_rows: int | None = None) -> str:
+              present: list | None = None, n_rows: int | None = None,
+              once: bool = False, files: dict | None = None) -> str:
         """Write the new content of ``days`` to durable staging, then its manifest: the days
-        to replace, the days that keep rows, and the row count."""
+        to replace, the days that keep rows, and the row count.  With ``once`` the publish is
+        remembered, see :meth:`was_applied`.  ``files`` gives days of more than one file their number and
+        every other day a single file."""
         folder = f"{self._staging_root()}/{publish_id}"
         rows.select(*self.spark.table(self.name).columns).write.mode("overwrite").parquet(
             folder + "/rows")
@@ -211,7 +239,8 @@ class HistoryTable:
             present = [r[0] for r in counts]
             n_rows = sum(r["count"] for r in counts)
         write_marker(self.spark, folder + "/_MANIFEST", json.dumps(
-            {"days": _iso(days), "present": _iso(present), "rows": n_rows}))
+            {"days": _iso(days), "present": _iso(present), "rows": n_rows, "once": once,
+             "files": files and {d.isoformat(): n for d, n in files.items() if d}, "whole": files is not None}))
         return folder
 
     def publish_staged(self, publish_id: str) -> bool:
@@ -223,11 +252,16 @@ class HistoryTable:
             return False
         m = json.loads(manifest)
         present = set(_days(m["present"]))
-        if m["rows"]:
-            self._write_days(self.spark.read.parquet(folder + "/rows"), m["rows"])
+        if m.get("whole"):
+            self._write_whole_days(self.spark.read.parquet(folder + "/rows"), m["files"] or {})
+        elif m["rows"]:
+            self._write_days(self.spark.read.parquet(folder + "/rows"),
+                             folder_size(self.spark, folder + "/rows"))
         for d in _days(m["days"]):
             if d not in present:
                 self._drop_day(d)
+        if m.get("once"):
+            write_marker(self.spark, self._applied_marker(publish_id), "")
         remove_own_folder(self.spark, folder)
         return True
 
@@ -262,8 +296,12 @@ class HistoryTable:
         or of the batch's earliest start when neither is given.  With ``include_undated``
         stored rows without a start date can match too.  Only days that gain, lose or change
         rows are staged and rewritten.  ``count_table`` adds the table's row counts to the
-        report.
+        report.  With a ``publish_id`` the batch is applied once: repeating the call changes
+        nothing, not even for rows without a query_id.
         """
+        once = publish_id is not None
+        if once and self.was_applied(publish_id):
+            batch = batch.limit(0)
         publish_id = publish_id or new_run_id()
         types = self.types()
         self.add_columns([(c, t) for c, t in batch.dtypes
@@ -305,8 +343,7 @@ class HistoryTable:
             StorageLevel.MEMORY_AND_DISK)
         try:
             stats = (classified.groupBy(M.ACTION, M.STORED_DATE, PARTITION_COLUMN)
-                     .agg(F.count(F.lit(1)).alias("n"),
-                          F.countDistinct(M.KEY).alias("keys")).collect())
+                     .agg(F.count(F.lit(1)).alias("n")).collect())
             counts = {M.UPDATE: 0, M.KEEP: 0, M.INSERT: 0}
             touched: set = set()
             before: dict = {}
@@ -322,9 +359,6 @@ class HistoryTable:
                 elif act == M.INSERT:
                     touched.add(new)
             touched_days = sorted(touched, key=lambda d: (d is not None, d))
-            # Batch keys are unique, so matched batch rows are the distinct updated keys;
-            # a key is counted once per (old day, new day) group it appears in.
-            matched_keys = sum(r["keys"] for r in stats if r[M.ACTION] == M.UPDATE)
             if touched_days:
                 dated = [d for d in touched_days if d is not None]
                 cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
@@ -332,7 +366,8 @@ class HistoryTable:
                     cond = cond | F.col(PARTITION_COLUMN).isNull()
                 present = [d for d in touched_days if after.get(d, 0) > 0]
                 self.stage(classified.where(cond).drop(M.ACTION, M.STORED_DATE), touched_days,
-                           publish_id, present, sum(after.get(d, 0) for d in touched_days))
+                           publish_id, present, sum(after.get(d, 0) for d in touched_days),
+                           once)
         finally:
             classified.unpersist()
         if touched_days:
@@ -343,7 +378,7 @@ class HistoryTable:
                              if d is not None), key=lambda t: t[0])
         return MergeReport(
             window_start=window_start if window_start is not None else floor, floor=floor,
-            fetched=counts[M.INSERT] + matched_keys,
+            fetched=profile["rows"],
             updated=counts[M.UPDATE], inserted=counts[M.INSERT],
             unchanged=(None if total_after is None
                        else total_after - counts[M.INSERT] - counts[M.UPDATE]),
@@ -380,8 +415,8 @@ class HistoryTable:
     def compact(self, bytes_per_file: int = BYTES_PER_FILE) -> list:
         """Rewrite fragmented days into files clustered by start time; rows do not change.
         A day needs it when it holds more files than its size calls for."""
-        need = [d for d, files, size in self.file_layout()
-                if files > max(1, math.ceil(size / bytes_per_file))]
+        right = {d: max(1, math.ceil(size / bytes_per_file)) for d, _, size in self.file_layout()}
+        need = [d for d, files, _ in self.file_layout() if files > right[d]]
         if not need:
             return []
         dated = [d for d in need if d is not None]
@@ -389,7 +424,8 @@ class HistoryTable:
         if None in need:
             cond = cond | F.col(PARTITION_COLUMN).isNull()
         publish_id = "compact-" + new_run_id()
-        self.stage(self.spark.table(self.name).where(cond), need, publish_id)
+        self.stage(self.spark.table(self.name).where(cond), need, publish_id,
+                   files={d: right[d] for d in need if right[d] > 1})
         self.publish_staged(publish_id)
         return need
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from querylake.operators.merge import scope_condition
 from querylake.schema import PARTITION_COLUMN
-from querylake.sinks.history_table import HistoryTable, _sql_string, quote
+from querylake.session import new_run_id
+from querylake.sinks.history_table import INCARNATION_PROPERTY, HistoryTable, _sql_string, quote
 
 ORDER_TYPE = ("struct<o1:bigint,o2:bigint,o3:int,o4:bigint,o5:int,o8:int,o9:bigint>")
 
@@ -30,13 +31,14 @@ class RecordOrderTable(HistoryTable):
             f"record_order {ORDER_TYPE.upper()}, {quote(PARTITION_COLUMN)} DATE) USING parquet "
             f"OPTIONS ('partitionOverwriteMode' = 'dynamic') "
             f"PARTITIONED BY ({quote(PARTITION_COLUMN)}) "
-            f"COMMENT {_sql_string('Order key of the record each stored query came from')}")
+            f"COMMENT {_sql_string('Order key of the record each stored query came from')} "
+            f"TBLPROPERTIES ({_sql_string(INCARNATION_PROPERTY)} = {_sql_string(new_run_id())})")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _write_days(self, rows: DataFrame, n_rows: int | None = None) -> None:
-        rows.repartition(F.col(PARTITION_COLUMN)).sortWithinPartitions(
+    def _write_days(self, rows: DataFrame, size: int | None = None) -> None:
+        rows.repartitionByRange(PARTITION_COLUMN, "query_id").sortWithinPartitions(
             PARTITION_COLUMN, "query_id").write.insertInto(self.name, overwrite=True)
 
     def newest(self, floor) -> DataFrame:

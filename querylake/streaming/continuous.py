@@ -6,12 +6,12 @@ records its progress in a checkpoint, so a restarted query resumes where it stop
 micro-batch keeps every query's latest record within the batch (ordered by fetch window
 end, fetch id, then finality) and applies it only when it is newer than the record the
 table already holds, whose order key a companion table keeps.  So files arriving out of
-order never roll a query back.  Stored rows match on query_id from the earliest day in the
-batch on, and also in the partition of NULL dates.
+order never roll a query back.  Stored rows match on query_id whatever their day: a scan of
+the stored keys alone finds the earliest day that holds a key of the batch.
 
 Before micro-batches 8, 16, 24, ... the table is compacted.  A micro-batch's merged days
 are staged before they are published; a batch replayed after a crash first finishes that
-publish, and merging it again is idempotent.
+publish.  Published batches are remembered by stream and number and never applied again.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.storagelevel import StorageLevel
 
 from querylake.functions.sizing import broadcast_if_small
 from querylake.functions.timefns import utc_date_of_ms
+from querylake.operators.filters import filter_time_range
 from querylake.operators.latest import latest_by, record_order
 from querylake.operators.shaping import add_columns, project_history
 from querylake.plans.loader import apply_record_options
@@ -63,8 +64,7 @@ class MicroBatchUpsert:
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        # A batch replayed after a crash first finishes what the crashed attempt staged;
-        # recomputing it afterwards is idempotent.
+        # A batch replayed after a crash first finishes what the crashed attempt staged.
         self.table.finish_pending()
         self.orders.finish_pending()
         if (batch_id + 1) % self.compact_every == 0:
@@ -78,7 +78,12 @@ class MicroBatchUpsert:
         if first is None:
             latest.unpersist()
             return
-        floor = utc_day_of_ms(first)
+        earliest = (self.table.read().select("query_id", PARTITION_COLUMN)
+                    .join(broadcast_if_small(latest.select("query_id")), "query_id", "left_semi")
+                    .agg(F.min(PARTITION_COLUMN)).collect()[0][0])
+        floor = min(d for d in (utc_day_of_ms(first), earliest) if d is not None)
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+        publish_id = f"stream-{stream}-{batch_id}"
         stored = self.orders.newest(floor)
         winners = (latest.join(stored, "query_id", "left")
                    .where(F.col("_stored_order").isNull()
@@ -90,9 +95,9 @@ class MicroBatchUpsert:
             applied = winners.select(*LANDED_FEED_COLUMNS).unionByName(nulls)
             batch = add_columns(project_history(applied), self.extra_columns)
             self.table.upsert(batch, floor=floor, include_undated=True,
-                              publish_id=f"stream-{batch_id}", count_table=False)
+                              publish_id=publish_id, count_table=False)
             self.orders.replace(winners.select("query_id", "record_order", PARTITION_COLUMN),
-                                floor, publish_id=f"stream-{batch_id}")
+                                floor, publish_id=publish_id)
         finally:
             winners.unpersist()
             latest.unpersist()
@@ -100,13 +105,15 @@ class MicroBatchUpsert:
 
 def continuous_ingest(spark: SparkSession, settings: LoaderSettings, landing_path: str,
                       fetches_path: str, checkpoint_location: str | None = None,
-                      available_now: bool = False, max_files_per_trigger: int = 1,
+                      available_now: bool = False, max_files_per_trigger: int | None = None,
                       extra_columns=None, schema_location: str | None = None,
                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the streaming load; returns the running query.
 
     The trigger fires every ``settings.trigger_interval`` seconds (30 by default);
-    ``available_now`` processes what has landed, in micro-batches, and stops."""
+    ``available_now`` processes what has landed, in micro-batches, and stops.  A micro-batch
+    takes all files that have landed unless ``max_files_per_trigger`` limits it.  With an
+    explicit window in the settings only records that started in it are loaded."""
     settings = settings.validate()
     table = HistoryTable(spark, settings.catalog, settings.schema_name, settings.table_name,
                          schema_location)
@@ -118,9 +125,12 @@ def continuous_ingest(spark: SparkSession, settings: LoaderSettings, landing_pat
     if checkpoint_location is None:
         checkpoint_location = (f"{work_root(spark)}/streams/{table.catalog}.{table.schema}."
                                f"{table.table}/{table.incarnation()}")
-    stream = (spark.readStream.schema(LANDED_FEED_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing_path))
+    reader = spark.readStream.schema(LANDED_FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing_path)
+    if not settings.incremental_load:
+        stream = filter_time_range(stream, settings.start_time, settings.end_time)
     handler = MicroBatchUpsert(table, settings, fetches_path, extra_columns, compact_every)
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint_location)
