@@ -29,7 +29,7 @@ PRIOR = 50.0
 MAX_SHIPPED_PAIRS = 8_000_000
 
 #: Tokens that a task counts before it passes the counts on.
-COUNTED_TOKENS = 8_000_000
+COUNTED_TOKENS = 2_000_000
 
 
 def pairs_of(ids: np.ndarray) -> np.ndarray:
@@ -55,11 +55,14 @@ def count_pairs(encoded: DataFrame, width: str) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, bool]] = []
+        size = 0
         for batch in batches:
-            held += [(pairs_of(np.frombuffer(ids.as_py(), width)), target.as_py()) for target, ids in zip(batch.column(1), batch.column(2))]
-            if sum(len(pairs) for pairs, _ in held) >= COUNTED_TOKENS:
-                yield counted(held)
-                held = []
+            for target, ids in zip(batch.column(1), batch.column(2)):
+                held.append((pairs_of(np.frombuffer(ids.as_py(), width)), target.as_py()))
+                size += len(held[-1][0])
+                if size >= COUNTED_TOKENS:
+                    yield counted(held)
+                    held, size = [], 0
         if held:
             yield counted(held)
 
@@ -100,12 +103,12 @@ def _score_shipped(encoded: DataFrame, differences: DataFrame, width: str) -> Da
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, difference = model.value
         for batch in batches:
-            each = [pairs_of(np.frombuffer(ids.as_py(), width)) for ids in batch.column(2)]
-            sizes = np.array([len(pairs) for pairs in each])
-            pair, place = np.unique(np.concatenate(each), return_inverse=True)
-            values = difference[np.searchsorted(known, pair)][place].astype(float) if len(pair) else np.zeros(0)
-            sums = np.add.reduceat(np.append(values, 0.0), np.cumsum(sizes) - sizes) * (sizes > 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(sums / np.maximum(sizes, 1))], names=["doc_id", "n_tokens", "loss_difference"])
+            sizes, means = [], []
+            for ids in batch.column(2):
+                pairs = pairs_of(np.frombuffer(ids.as_py(), width))
+                sizes.append(len(pairs))
+                means.append(float(difference[np.searchsorted(known, pairs)].mean(dtype=float)) if len(pairs) else 0.0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(means, pa.float64())], names=["doc_id", "n_tokens", "loss_difference"])
 
     return map_batches(encoded, task, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, n_tokens long, loss_difference double")
 
