@@ -136,7 +136,8 @@ def score(docs: DataFrame, target: DataFrame, tokenizer: str, shipped: int = MAX
     from the background model alone.
     """
     chosen = target.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(True))
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id", "left")
+    # The target grows with the corpus, so its keys are never broadcast.
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen.hint("merge"), "doc_id", "left")
     encoded = stored(_encode(texts.select("doc_id", F.coalesce("target", F.lit(False)).alias("target"), "text"), tokenizer), "encoded-documents")
     made = encoder(tokenizer)
     width = "<u2" if made.dtype.itemsize == 2 else "<u4"
