@@ -23,8 +23,6 @@ from querylake.functions.timefns import utc_date
 from querylake.schema import PARTITION_COLUMN
 
 KEY = "query_id"
-# A batch with at most this many rows is broadcast to the stored rows it may match.
-BATCH_BROADCAST_MAX_ROWS = 1_000_000
 ACTION = "_merge_action"
 STORED_DATE = "_stored_date"
 UPDATE, KEEP, INSERT = "update", "keep", "insert"
@@ -49,8 +47,7 @@ def result_columns(table_columns: list[str], batch_columns: list[str]) -> list[s
 
 
 def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
-             bystanders: DataFrame | None = None,
-             broadcast_batch: bool | None = None) -> DataFrame:
+             bystanders: DataFrame | None = None) -> DataFrame:
     """Every in-scope stored row and every batch row in its post-upsert form, tagged with
     ``_merge_action`` (update, keep, insert) and the stored row's old start date.
 
@@ -58,7 +55,6 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
     columns without the partition column and may add new ones.  Shared columns are cast to
     the table's types.  ``bystanders`` are stored rows outside the scope that share a day
     with batch rows: they cannot match but are kept, so rewriting their day keeps them.
-    ``broadcast_batch`` says whether the batch is proven small (None: count it here).
     """
     table_cols = scope.columns
     batch_cols = [c for c in batch.columns if c != PARTITION_COLUMN]
@@ -68,16 +64,12 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
     out_cols = result_columns(table_cols, batch_cols)
 
     # Stored rows against the batch: a left join streams the stored side (a skewed stored
-    # key can be split by adaptive execution) and, when a bounded count shows the batch
-    # small, broadcasts the batch so the stored rows are not shuffled at all.
+    # key can be split by adaptive execution) and, when the batch has few bytes,
+    # broadcasts the batch so the stored rows are not shuffled at all.
     s = scope.where(F.col(KEY).isNotNull())
     b = batch.where(F.col(KEY).isNotNull()).withColumn("_in_b", F.lit(True))
-    if broadcast_batch is None:
-        b_side = broadcast_if_small(b, BATCH_BROADCAST_MAX_ROWS)
-    else:
-        b_side = F.broadcast(b) if broadcast_batch else b
-    stored_side = s.alias("s").join(b_side.alias("b"), F.col(f"s.{KEY}") == F.col(f"b.{KEY}"),
-                                    "left")
+    stored_side = s.alias("s").join(broadcast_if_small(b).alias("b"),
+                                    F.col(f"s.{KEY}") == F.col(f"b.{KEY}"), "left")
     in_b = F.col("b._in_b").isNotNull()
 
     def pick(c: str) -> Column:

@@ -250,3 +250,75 @@ def stale_in_flight_rows(rows: DataFrame, latest: DataFrame, as_of,
             .select("query_id", "query_start_time", F.col("status").alias("stored_status"),
                     "latest_status"))
 
+
+def load_reconciliation(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """Landed queries with no stored row in their latest state: ``missing`` when the table has no
+    row of the query, else ``outdated``.  ``latest`` is one landed record per query; those
+    without a start are skipped.  States are compared loosely, and NULL equals NULL."""
+    landed = latest.where(F.col("query_start_time_ms").isNotNull()).select(
+        "query_id", F.col("query_start_time_ms").alias("start_ms"),
+        F.col("status").alias("landed_status"), norm_status().alias("_landed"))
+    stored = rows.where(F.col("query_id").isNotNull()).select(
+        "query_id", norm_status().alias("_stored"), F.lit(True).alias("_known")).distinct()
+    agrees = F.col("_known") & F.col("_stored").eqNullSafe(F.col("_landed"))
+    return (landed.join(stored, "query_id", "left")
+            .groupBy("query_id", "start_ms", "landed_status")
+            .agg(F.max("_known").alias("_known"), F.max(agrees).alias("_agrees"))
+            .where(~F.coalesce("_agrees", F.lit(False)))
+            .select("query_id", F.when(F.col("_known"), "outdated").otherwise("missing").alias("issue"),
+                    "start_ms", "landed_status"))
+
+
+def weekly_slowdowns(rows: DataFrame) -> DataFrame:
+    """Each statement shape's median duration per week (from Monday, UTC) beside that of the week
+    before, for finished queries.  Medians are exact; they come from counts per duration that
+    are combined before the shuffle."""
+    day = utc_date(F.col("query_start_time"))
+    weeks = (rows.where(F.col("query_text").isNotNull() & day.isNotNull()
+                        & F.col("duration").isNotNull() & (norm_status() == "FINISHED"))
+             .select(fingerprint(F.col("query_text")).alias("fingerprint"),
+                     F.date_sub(day, F.weekday(day)).alias("week"), "duration")
+             .groupBy("fingerprint", "week")
+             .agg(F.count(F.lit(1)).alias("runs"),
+                  F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration)").cast("long")
+                  .alias("median_ms")))
+    w = Window.partitionBy("fingerprint").orderBy("week")
+    return (weeks.withColumn("previous_median_ms", F.lag("median_ms").over(w))
+            .withColumn("_previous", F.lag("week").over(w))
+            .where(F.col("_previous") == F.date_sub("week", 7))
+            .select("fingerprint", "week", "runs", "median_ms", "previous_median_ms",
+                    F.try_divide("median_ms", "previous_median_ms").alias("ratio")))
+
+
+def warehouse_cost_shares(rows: DataFrame) -> DataFrame:
+    """Each warehouse's busy time per UTC day, split among the users whose queries ran: while n
+    queries run, each bears 1/n of the time.
+
+    Spans are cut at full hours, so every (warehouse, hour) is worked out on its own.  There a
+    clock runs that advances by 1/n; a query bears what the clock gains between its start
+    and end, so a user bears the clock at their ends less the clock at their starts."""
+    hour_us = 3_600_000_000
+    spans = (rows.select("query_id", "user_id", "warehouse_id",
+                         F.unix_micros("query_start_time").alias("s"),
+                         F.unix_micros("query_end_time").alias("e"))
+             .where(F.col("warehouse_id").isNotNull() & (F.col("s") < F.col("e"))).distinct())
+    cut = spans.withColumn("h", F.explode(F.sequence(F.floor(F.col("s") / hour_us),
+                                                     F.floor((F.col("e") - 1) / hour_us))))
+    begin, end = F.greatest("s", F.col("h") * hour_us), F.least("e", (F.col("h") + 1) * hour_us)
+    events = (cut.select("warehouse_id", "h", "user_id", F.explode(F.array(
+                  F.struct(begin.alias("t"), F.lit(1).alias("delta")),
+                  F.struct(end.alias("t"), F.lit(-1).alias("delta")))).alias("ev"))
+              .groupBy("warehouse_id", "h", "user_id", F.col("ev.t").alias("t"))
+              .agg(F.sum("ev.delta").alias("delta")))
+    w = Window.partitionBy("warehouse_id", "h").orderBy("t")
+    step = F.try_divide(F.lead("t").over(w) - F.col("t"), F.sum("delta").over(w))
+    clock = (events.groupBy("warehouse_id", "h", "t").agg(F.sum("delta").alias("delta"))
+             .withColumn("step", step)
+             .select("warehouse_id", "h", "t", F.coalesce(
+                 F.sum("step").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("clock")))
+    borne = (events.join(clock, ["warehouse_id", "h", "t"])
+             .groupBy(F.date_from_unix_date(F.floor(F.col("h") / 24).cast("int")).alias("day"),
+                      "warehouse_id", "user_id")
+             .agg((-F.sum(F.col("clock") * F.col("delta")) / 1000).alias("borne_ms")))
+    total = F.sum("borne_ms").over(Window.partitionBy("day", "warehouse_id"))
+    return borne.withColumn("share", F.col("borne_ms") / total)

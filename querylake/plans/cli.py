@@ -21,7 +21,6 @@ def main(argv=None, spark=None, landing_dir: str | None = None, clock=None,
         landing_dir = args[i + 1]
         del args[i:i + 2]
     if len(args) < 6:
-        print("Incorrect number of arguments provided")
         print(USAGE)
         raise SystemExit(1)
     from querylake.plans.settings import InvalidSettings, LoaderSettings

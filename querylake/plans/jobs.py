@@ -13,6 +13,8 @@ windows and setting ids are those of its settings table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +83,11 @@ def column_expressions(spark: SparkSession, landing_dir: str, config_id: int):
 
 
 def isolated(spark: SparkSession, settings: LoaderSettings) -> tuple[LoaderSettings, str]:
-    """The setting retargeted at a schema of this run's own, and that schema's location."""
+    """The setting retargeted at a schema of this run's own in the session catalog, and that
+    schema's location."""
     schema = f"{settings.schema_name}_{new_run_id()}"
-    return settings.with_schema(schema), f"{work_root(spark)}/warehouse/{schema}.db"
+    settings = replace(settings.with_schema(schema), catalog="spark_catalog")
+    return settings, f"{work_root(spark)}/warehouse/{schema}.db"
 
 
 def private_table(spark: SparkSession, settings: LoaderSettings, landing_dir: str | None,
@@ -107,7 +111,6 @@ def _loader(spark, landing_dir, settings, table, extra=None) -> QueryHistoryLoad
 def _run(spark, landing_dir, config_id, adopt=True, extra_config=None, overrides=None):
     s = setting(spark, landing_dir, config_id)
     if overrides:
-        from dataclasses import replace
         s = replace(s, **overrides)
     s.validate()
     if s.current_user_id is not None:
@@ -185,7 +188,6 @@ def multi_poll_replay(spark: SparkSession, landing_dir: str,
                           backfill_period=backfill_period)
     s, table = private_table(spark, base, None, adopt=False)
     out = []
-    from dataclasses import replace
     for i, clock in enumerate(clocks, start=1):
         loader = _loader(spark, landing_dir, replace(s, as_of=clock), table)
         r = loader.run()
@@ -563,6 +565,22 @@ def stale_in_flight_rows(spark, landing_dir, as_of: str = RUN_CLOCK):
     return R.stale_in_flight_rows(stored_rows(spark, landing_dir), latest, as_of)
 
 
+def load_reconciliation(spark: SparkSession, landing_dir: str, config_id: int = 1,
+                        as_of: str = RUN_CLOCK) -> DataFrame:
+    """After one incremental load: landed queries that the table lacks or holds in another
+    state, such as those that became visible after the cursor had passed their start."""
+    loader, _ = _run(spark, landing_dir, config_id)
+    return R.load_reconciliation(loader.table.read(), batch_latest_state(spark, landing_dir, as_of))
+
+
+def weekly_slowdowns(spark, landing_dir):
+    return R.weekly_slowdowns(stored_rows(spark, landing_dir))
+
+
+def warehouse_cost_shares(spark, landing_dir):
+    return R.warehouse_cost_shares(stored_rows(spark, landing_dir))
+
+
 def fetch_gap_report(spark, landing_dir):
     return checks.fetch_gaps(fetches(spark, landing_dir))
 

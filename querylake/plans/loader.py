@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from querylake.functions.sizing import broadcast_if_small
+from querylake.functions.sizing import BROADCAST_MAX_BYTES
 from querylake.functions.timefns import as_utc, utc_of_micros
 from querylake.operators.filters import (
     drop_metrics, filter_current_user, filter_users, filter_warehouses, require_current_user,
@@ -33,9 +33,6 @@ from querylake.schema import LANDED_FEED_COLUMNS
 from querylake.sinks.history_table import HistoryTable, MergeReport
 from querylake.sources.landed import with_fetch_info
 
-# Bound under which the set of keys seen in a window is broadcast to prune the feed.
-KEY_BROADCAST_MAX_ROWS = 2_000_000
-
 
 @dataclass
 class Landing:
@@ -43,8 +40,8 @@ class Landing:
     records: DataFrame
     fetches: DataFrame
 
-    def landed(self, landed_by=None) -> DataFrame:
-        return with_fetch_info(self.records, self.fetches, landed_by)
+    def landed(self, landed_by=None, ended_since=None) -> DataFrame:
+        return with_fetch_info(self.records, self.fetches, landed_by, ended_since=ended_since)
 
     def batch(self, window_start, window_end, landed_by=None) -> DataFrame:
         """Latest record per query landed by ``landed_by`` whose start lies in
@@ -53,14 +50,19 @@ class Landing:
 
         Only keys with some record in the window can qualify, so those keys are found from
         a start-time-pruned scan first and the latest-record aggregation runs over their
-        records alone."""
+        records alone.  A query's latest record is never in a fetch whose window ended before
+        that of another of its records, so older fetches are not read again."""
         lo, hi = require_window(window_start, window_end)
         landed = self.landed(landed_by)
         start = F.col("query_start_time_ms")
         in_window = (start >= F.lit(lo)) & (start < F.lit(hi))
-        keys = landed.where(in_window & F.col("query_id").isNotNull()).select("query_id").distinct()
-        candidates = landed.join(broadcast_if_small(keys, KEY_BROADCAST_MAX_ROWS), "query_id",
-                                 "left_semi")
+        keyed = landed.where(in_window & F.col("query_id").isNotNull())
+        since, size = keyed.agg(F.min("window_end_ms"),
+                                F.sum(F.octet_length("query_id") + 16)).collect()[0]
+        keys = keyed.select("query_id").distinct()
+        if (size or 0) <= BROADCAST_MAX_BYTES:
+            keys = F.broadcast(keys)
+        candidates = self.landed(landed_by, since).join(keys, "query_id", "left_semi")
         latest = latest_records(candidates).where(in_window)
         nulls = landed.where(F.col("query_id").isNull() & in_window).select(*LANDED_FEED_COLUMNS)
         return latest.unionByName(nulls)

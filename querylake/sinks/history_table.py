@@ -14,10 +14,11 @@ import math
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from querylake.functions.sizing import broadcast_if_small
 from querylake.functions.timefns import to_epoch_ms, utc_date
 from querylake.operators import merge as M
 from querylake.operators.cursor import resume_cursor
@@ -45,11 +46,19 @@ def _sql_string(text: str) -> str:
 
 
 def resolve_catalog(spark: SparkSession, catalog: str | None) -> str:
-    """A catalog Spark knows: the named one if configured, else the session catalog."""
-    if catalog and (catalog == "spark_catalog"
-                    or spark.conf.get(f"spark.sql.catalog.{catalog}", None)):
-        return catalog
-    return "spark_catalog"
+    """The named catalog, which must be configured; without a name, the session catalog."""
+    if not catalog or catalog == "spark_catalog":
+        return "spark_catalog"
+    if not spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+        raise ValueError(f"unknown catalog {catalog!r}: set spark.sql.catalog.{catalog}")
+    return catalog
+
+
+def on_days(days) -> Column:
+    """Partition predicate for the given days; None stands for rows without a date."""
+    dated = [d for d in days if d is not None]
+    cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
+    return cond | F.col(PARTITION_COLUMN).isNull() if None in days else cond
 
 
 @dataclass
@@ -307,12 +316,20 @@ class HistoryTable:
         self.add_columns([(c, t) for c, t in batch.dtypes
                           if c not in types and c != PARTITION_COLUMN])
         types = self.types()
+        held = None if batch.is_cached else batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._merge(batch, types, window_start, include_undated, floor, publish_id,
+                               count_table, once)
+        finally:
+            if held is not None:
+                held.unpersist()
 
+    def _merge(self, batch: DataFrame, types: dict, window_start, include_undated: bool,
+               floor: date | None, publish_id: str, count_table: bool, once: bool) -> MergeReport:
         # One pass over the batch: earliest day, keyed rows, and the days it writes into.
         day = utc_date(F.col("query_start_time"))
         profile = batch.agg(F.min(day).alias("first_day"),
                             F.count(F.lit(1)).alias("rows"),
-                            F.count(M.KEY).alias("keyed"),
                             F.collect_set(day).alias("days"),
                             F.max(day.isNull().cast("int")).alias("undated")).collect()[0]
         if floor is None and window_start is not None:
@@ -331,15 +348,17 @@ class HistoryTable:
 
         stored = self.read()
         scope = M.merge_scope(stored, floor, include_undated)
-        bystanders = None
-        if low_days:
-            dated = [d for d in low_days if d is not None]
-            cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
-            if None in low_days:
-                cond = cond | F.col(PARTITION_COLUMN).isNull()
-            bystanders = stored.where(cond)
-        small = profile["keyed"] <= M.BATCH_BROADCAST_MAX_ROWS
-        classified = M.classify(scope, batch, types, bystanders, broadcast_batch=small).persist(
+        bystanders = stored.where(on_days(low_days)) if low_days else None
+        # Full rows are read only of days that change: those the batch writes into and those
+        # that hold one of its keys, which a scan of the keys alone finds.
+        keys = batch.where(F.col(M.KEY).isNotNull()).select(M.KEY)
+        matched = (scope.select(M.KEY, PARTITION_COLUMN)
+                   .join(broadcast_if_small(keys), M.KEY, "left_semi")
+                   .select(PARTITION_COLUMN).distinct().collect())
+        changing = {r[0] for r in matched} | set(profile["days"])
+        if profile["undated"]:
+            changing.add(None)
+        classified = M.classify(scope.where(on_days(changing)), batch, types, bystanders).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
             stats = (classified.groupBy(M.ACTION, M.STORED_DATE, PARTITION_COLUMN)
@@ -360,14 +379,10 @@ class HistoryTable:
                     touched.add(new)
             touched_days = sorted(touched, key=lambda d: (d is not None, d))
             if touched_days:
-                dated = [d for d in touched_days if d is not None]
-                cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
-                if None in touched:
-                    cond = cond | F.col(PARTITION_COLUMN).isNull()
                 present = [d for d in touched_days if after.get(d, 0) > 0]
-                self.stage(classified.where(cond).drop(M.ACTION, M.STORED_DATE), touched_days,
-                           publish_id, present, sum(after.get(d, 0) for d in touched_days),
-                           once)
+                self.stage(classified.where(on_days(touched)).drop(M.ACTION, M.STORED_DATE),
+                           touched_days, publish_id, present,
+                           sum(after.get(d, 0) for d in touched_days), once)
         finally:
             classified.unpersist()
         if touched_days:
@@ -419,12 +434,8 @@ class HistoryTable:
         need = [d for d, files, _ in self.file_layout() if files > right[d]]
         if not need:
             return []
-        dated = [d for d in need if d is not None]
-        cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
-        if None in need:
-            cond = cond | F.col(PARTITION_COLUMN).isNull()
         publish_id = "compact-" + new_run_id()
-        self.stage(self.spark.table(self.name).where(cond), need, publish_id,
+        self.stage(self.spark.table(self.name).where(on_days(need)), need, publish_id,
                    files={d: right[d] for d in need if right[d] > 1})
         self.publish_staged(publish_id)
         return need

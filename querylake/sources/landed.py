@@ -33,18 +33,25 @@ def unfiltered(fetches: DataFrame) -> Column:
 
 
 def with_fetch_info(records: DataFrame, fetches: DataFrame, landed_by=None,
-                    how: str = "inner") -> DataFrame:
+                    how: str = "inner", ended_since=None) -> DataFrame:
     """Attach each record's fetch window and landing time; optionally keep only records
     whose fetch had landed by ``landed_by``.  With ``how="left"`` records of a fetch missing
     from the manifest are kept, with NULL window fields (they order before any fetch).
 
-    The manifest has one row per fetch, far fewer than records; it is broadcast only after
-    a bounded count shows it small, else the planner shuffles both sides.
+    With ``ended_since`` (epoch milliseconds) only fetches whose window ended then or later
+    count, and the scan of the records is limited to their range of fetch ids.
+
+    The manifest has one row per fetch, far fewer than records; it is broadcast only when it
+    has few bytes, else the planner shuffles both sides.
     """
     manifest = fetches.select("fetch_id", "workspace_id", "window_start_ms", "window_end_ms",
                               "landed_at")
     if landed_by is not None:
         manifest = manifest.where(F.col("landed_at") <= ts_literal(landed_by))
+    if ended_since is not None:
+        manifest = manifest.where(F.col("window_end_ms") >= ended_since)
+        first, last = manifest.agg(F.min("fetch_id"), F.max("fetch_id")).collect()[0]
+        records = records.where(F.col("fetch_id").between(F.lit(first), F.lit(last)))
     return records.join(broadcast_if_small(manifest), "fetch_id", how)
 
 
