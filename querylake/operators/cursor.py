@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querylake.functions.timefns import lookback_bound, ts_literal
+from querylake.functions.timefns import MS_PER_DAY, lookback_bound, ts_literal, utc_midnight
 from querylake.operators.filters import in_flight_horizon
 from querylake.schema import IN_FLIGHT_STATUSES
 
@@ -35,6 +35,25 @@ def resume_cursor(table_rows: DataFrame, as_of, backfill_period: str,
         ts_literal(as_of).alias("window_end"))
 
 
+def resume_cursors(table_rows: DataFrame, runs: DataFrame, lookback_days: int = 3) -> DataFrame:
+    """``runs`` (with ``as_of``, ``backfill_period`` and ``reset``) with each one's ``window_start``.
+
+    A reset run finds an empty table.  One scan serves all runs: every lookback begins at a
+    midnight, so the oldest in-flight start of each day is all that they need."""
+    start = F.col("query_start_time")
+    in_flight = F.when(F.col("status").isin(*IN_FLIGHT_STATUSES), start)
+    days = table_rows.groupBy(utc_midnight(start)).agg(F.min(in_flight).alias("oldest"),
+                                                       F.max(start).alias("latest"))
+    stored = days.agg(F.collect_list("oldest").alias("_oldest"), F.max("latest").alias("_latest"))
+    horizon = F.timestamp_millis(F.unix_millis(utc_midnight(F.col("as_of")))
+                                 - F.lit(lookback_days * MS_PER_DAY))
+    recent = F.array_min(F.filter("_oldest", lambda s: s >= horizon))
+    backfill = lookback_bound(F.col("as_of"), F.col("backfill_period"))
+    resumed = F.when(F.col("reset") != "yes", F.coalesce(recent, F.col("_latest")))
+    return (runs.crossJoin(F.broadcast(stored))  # a single row
+            .withColumn("window_start", F.coalesce(resumed, backfill)).drop("_oldest", "_latest"))
+
+
 def oldest_in_flight(table_rows: DataFrame, as_of, lookback_days: int = 3) -> DataFrame:
     return cursor_parts(table_rows, as_of, lookback_days).select("oldest_in_flight")
 

@@ -36,6 +36,7 @@ from querylake.operators.latest import current_state, latest_records
 from querylake.operators.shaping import add_columns, project_history, read_column_expressions
 from querylake.plans.loader import Landing, QueryHistoryLoader
 from querylake.plans.settings import LoaderSettings, read_run_config, validate_run_configs
+from querylake.plans.settings import fetch_requests as requests_of
 from querylake.schema import LANDED_FEED_COLUMNS, PARTITION_COLUMN
 from querylake.session import new_run_id, work_root
 from querylake.sinks.history_table import HistoryTable, utc_day
@@ -486,6 +487,11 @@ def run_config_validation(spark: SparkSession, landing_dir: str) -> DataFrame:
     return validate_run_configs(spark.read.parquet(_p(landing_dir, "run_configs")))
 
 
+def fetch_requests(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The request that each valid run setting sends to the list service."""
+    return requests_of(spark.read.parquet(_p(landing_dir, "run_configs")), stored_rows(spark, landing_dir))
+
+
 # ---- reports ------------------------------------------------------------------------------
 
 def daily_warehouse_usage(spark, landing_dir):

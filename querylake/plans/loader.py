@@ -43,7 +43,7 @@ class Landing:
     def landed(self, landed_by=None, ended_since=None) -> DataFrame:
         return with_fetch_info(self.records, self.fetches, landed_by, ended_since=ended_since)
 
-    def batch(self, window_start, window_end, landed_by=None) -> DataFrame:
+    def batch(self, window_start, window_end, landed_by=None, settings=None) -> DataFrame:
         """Latest record per query landed by ``landed_by`` whose start lies in
         ``[window_start, window_end)``, plus every NULL-key record in the window
         (repeats included); 20 feed fields and fetch_id.
@@ -51,7 +51,9 @@ class Landing:
         Only keys with some record in the window can qualify, so those keys are found from
         a start-time-pruned scan first and the latest-record aggregation runs over their
         records alone.  A query's latest record is never in a fetch whose window ended before
-        that of another of its records, so older fetches are not read again."""
+        that of another of its records, so older fetches are not read again.
+
+        ``settings`` plays no part: landed records are filtered once the latest are known."""
         lo, hi = require_window(window_start, window_end)
         landed = self.landed(landed_by)
         start = F.col("query_start_time_ms")
@@ -119,7 +121,7 @@ class QueryHistoryLoader:
         return utc_of_micros(row[0]), utc_of_micros(row[1])
 
     def shaped_batch(self, window_start, window_end) -> DataFrame:
-        records = self.landing.batch(window_start, window_end, landed_by=self.clock)
+        records = self.landing.batch(window_start, window_end, self.clock, self.settings)
         records = apply_record_options(records, self.settings)
         return add_columns(project_history(records), self.extra_columns)
 

@@ -36,6 +36,7 @@ ORACLE_FILES = {
     "fetch_gap_report": "fetch_coverage_gaps",
     "in_flight_age": "in_flight_age",
     "run_config_validation": "run_config_validation",
+    "fetch_requests": "fetch_requests",
     "landed_feed_validation": "landed_record_rule_failures",
     "late_first_seen": "late_visible_queries",
     "state_regressions": "final_state_regressions",

@@ -16,7 +16,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querylake.functions.timefns import PERIOD_PATTERN, as_utc, parse_period, utc_of_micros
+from querylake.functions.timefns import (
+    PERIOD_PATTERN, as_utc, parse_period, timestamp_to_epoch_ms, utc_of_micros,
+)
+from querylake.operators.cursor import resume_cursors
 
 NAME_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*$"
 MODES = ("triggered", "continuous")
@@ -83,6 +86,13 @@ class LoaderSettings:
             raise InvalidSettings(r)
         return self
 
+    @property
+    def requested_users(self) -> tuple | None:
+        """The users whose queries are asked for: the caller alone, else the list; None for all."""
+        if self.current_user_id is not None:
+            return (self.current_user_id,)
+        return self.user_ids or None
+
     def with_schema(self, schema_name: str) -> "LoaderSettings":
         return replace(self, schema_name=schema_name)
 
@@ -141,3 +151,18 @@ def validate_run_configs(configs: DataFrame) -> DataFrame:
     """config_id, valid, reason for every row of a settings table."""
     reason = reason_column()
     return configs.select("config_id", reason.isNull().alias("valid"), reason.alias("reason"))
+
+
+def fetch_requests(configs: DataFrame, table_rows: DataFrame) -> DataFrame:
+    """What each valid run setting asks the list service for: window, users, warehouses and
+    metrics.  NULL users or warehouses mean all of them."""
+    runs = resume_cursors(table_rows, configs.where(reason_column().isNull()))
+    resumes = F.col("incremental_load")
+    users = F.when(F.col("current_user_id").isNotNull(), F.array("current_user_id")).otherwise(F.col("user_ids"))
+    return runs.select(
+        "config_id",
+        timestamp_to_epoch_ms(F.when(resumes, F.col("window_start")).otherwise(F.col("start_time"))).alias("start_time_ms"),
+        timestamp_to_epoch_ms(F.when(resumes, F.col("as_of")).otherwise(F.col("end_time"))).alias("end_time_ms"),
+        F.when(F.size(users) > 0, users).alias("user_ids"),
+        F.when(F.size("warehouse_ids") > 0, F.col("warehouse_ids")).alias("warehouse_ids"),
+        "include_metrics")

@@ -200,28 +200,34 @@ class ServiceLanding:
     """A landing that pulls from the service at run time: one pull is one fetch whose
     window ends at the pull's end, so the loader's latest-record rules apply unchanged."""
 
-    def __init__(self, spark, client: str, slice_ms: int = DEFAULT_SLICE_MS,
-                 user_ids=None, warehouse_ids=None, include_metrics: bool = True,
-                 **client_options):
+    def __init__(self, spark, client: str, slice_ms: int = DEFAULT_SLICE_MS, **client_options):
         self.spark = spark
         self.client = client
         self.slice_ms = slice_ms
-        self.user_ids = user_ids
-        self.warehouse_ids = warehouse_ids
-        self.include_metrics = include_metrics
         self.client_options = client_options
 
-    def batch(self, window_start, window_end, landed_by=None):
+    def batch(self, window_start, window_end, landed_by=None, settings=None):
+        """Latest record per query and every NULL-key record that the service returns.
+
+        The users, warehouses and metrics choice of ``settings`` go into the requests.  The pull
+        is written to the work folder first, so that no page is requested twice."""
         from pyspark.sql import functions as F
 
         from querylake.functions.timefns import to_epoch_ms
         from querylake.operators.latest import latest_records
         from querylake.schema import LANDED_FEED_COLUMNS
+        from querylake.session import new_run_id, work_root
 
         lo, hi = to_epoch_ms(window_start), to_epoch_ms(window_end)
-        pulled = read_service(self.spark, self.client, lo, hi, self.user_ids, self.warehouse_ids,
-                              self.include_metrics, self.slice_ms, **self.client_options)
-        landed = (pulled.withColumn("fetch_id", F.lit(hi).cast("long"))
+        asked = {} if settings is None else {
+            "user_ids": settings.requested_users, "warehouse_ids": settings.warehouse_ids,
+            "include_metrics": settings.include_metrics}
+        pulled = read_service(self.spark, self.client, lo, hi, slice_ms=self.slice_ms, **asked,
+                              **self.client_options)
+        path = f"{work_root(self.spark)}/pulls/{new_run_id()}"
+        pulled.write.parquet(path)
+        landed = (self.spark.read.schema(FEED_SCHEMA).parquet(path)
+                  .withColumn("fetch_id", F.lit(hi).cast("long"))
                   .withColumn("window_end_ms", F.lit(hi).cast("long")))
         latest = latest_records(landed)
         nulls = landed.where(F.col("query_id").isNull()).select(*LANDED_FEED_COLUMNS)
