@@ -4,8 +4,9 @@ A sequence is filled greedily, each time with the largest document that still fi
 left, its smallest document is taken out again when two unpacked documents fill the wider gap
 more tightly.
 
-Each task packs the documents of its own partition in pools, so nothing is shuffled and memory
-stays bounded; only the last sequences of a pool can stay partly empty.
+Documents are first dealt out evenly to pools, whose number follows from the amount of text.  Every
+pool so holds the whole table's mix of lengths, however the table is ordered or partitioned, and short
+documents are at hand to fill gaps.  Memory stays bounded by the size of a pool.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from querylake.llm.tables import map_batches
 from querylake.llm.tokenizing import encoder
@@ -24,6 +26,9 @@ from querylake.llm.tokenizing import encoder
 #: Tokens that a task packs together.
 POOL_TOKENS = 16_000_000
 
+#: Bytes of text per token, to tell how many pools a table fills.  Where tokens are shorter, a task packs several pools.
+TOKEN_BYTES = 4
+
 PIECE_SCHEMA = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -111,6 +116,16 @@ def _batch(rows: list[tuple], key_type: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
 
 
+def _dealt(docs: DataFrame) -> DataFrame:
+    """The documents in as many partitions as they fill pools, each with its share of every input partition.
+
+    The order within a partition is by hash, so that it tells nothing of the length and a task that
+    runs again packs alike.
+    """
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + TOKEN_BYTES)).first()[0] or 0  # each document has an end token
+    return docs.repartition(-(-size // (POOL_TOKENS * TOKEN_BYTES)) or 1).sortWithinPartitions(F.xxhash64("doc_id", "text"))
+
+
 def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize every document, append ``end_id``, and pack the pieces into sequences.
 
@@ -142,4 +157,4 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, key
             yield from _packed(keys, pieces, capacity, next_id, key_type)
 
     columns = docs.selectExpr(f"`{key}` AS doc_id", f"CAST(`{text}` AS STRING) AS text")
-    return map_batches(columns, task, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, {PIECE_SCHEMA}")
+    return map_batches(_dealt(columns), task, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, {PIECE_SCHEMA}")

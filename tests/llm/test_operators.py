@@ -101,6 +101,15 @@ def test_packed_pieces_rebuild_every_document(spark):
         assert sum(n for _, n in inside) <= 512
 
 
+@pytest.mark.parametrize("pool, most", [(packing.POOL_TOKENS, 400), (6400, 440)])
+def test_documents_sorted_by_length_fill_each_others_gaps(spark, monkeypatch, pool, most):
+    monkeypatch.setattr(packing, "POOL_TOKENS", pool)
+    docs = documents(spark, [" a" * 39] * 400 + [" a" * 23] * 400).repartitionByRange(40, "doc_id")
+    rows = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=64).collect()
+    assert sorted(r.length for r in rows) == [24] * 400 + [40] * 400
+    assert len({r.sequence_id for r in rows}) <= most
+
+
 @settings(max_examples=80, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 1), st.integers(0, 70_000), st.integers(0, (1 << 64) - 1)), max_size=300))
 def test_simple8b_round_trip(ids):
