@@ -2,7 +2,8 @@
 
 Most of a text consists of words seen before.  The encoder therefore cuts a text at single spaces
 between visible characters, where byte-level tokenizers never join two sides, and remembers the
-ids of each piece and word.  Ids equal those of the library's own ``encode`` on the whole text.
+ids of each piece and word.  Ids equal those of the library's own ``encode`` on the whole text, also
+where a text holds one of the tokenizer's added tokens, such as ``<|endoftext|>``.
 """
 
 from __future__ import annotations
@@ -57,11 +58,14 @@ class Encoder:
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # a special token's name within a text is ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = {2: "H", 4: "I"}[self.dtype.itemsize]
         steps = json.loads(spec)
         pattern = _word_pattern(steps["pre_tokenizer"])
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content for token in added]  # the library looks for these before it splits a text
+        if steps["normalizer"] and any(token.normalized for token in added):
+            pattern = None  # they can also arise from other characters
         self.split = regex.compile(pattern).findall if pattern else None
         self.space = "" if pattern != BYTE_LEVEL_PATTERN else " "  # whether a word keeps the space before it
         self.letters = _byte_letters()
@@ -86,7 +90,7 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without special tokens."""
-        if self.split:
+        if self.split and not any(token in text for token in self.added):
             first, *rest = text.split(" ")
             if first and not first[-1].isspace():
                 try:

@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -20,12 +21,22 @@ from .rows import GOOD, documents, odd_documents
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+@cache
+def _library(name):
+    return Tokenizer.from_str(tokenizer_file(name))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(max_examples=150, deadline=None)
 @given(text=st.text(st.sampled_from(" \n\t\r\x1c\x85 ab'sZ19.,-é́Σİ<|endoftext|>"), max_size=40))
 def test_ids_equal_the_library(name, text):
-    made = encoder(tokenizer_file(name))
-    assert made.encode(text).tolist() == made.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder(tokenizer_file(name)).encode(text).tolist() == _library(name).encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("text", ["hello <|endoftext|> world</s> <s>", "<|endoftext|>", "a<|endoftext|><|startoftext|>b c", "a <|ENDOFTEXT|> b", "a <|endof text|> b"])
+def test_added_tokens_within_a_text_equal_the_library(name, text):
+    assert encoder(tokenizer_file(name)).encode(text).tolist() == _library(name).encode(text, add_special_tokens=False).ids
 
 
 def _components(bits, distance):
