@@ -41,15 +41,24 @@ def _repeated_words() -> str:
     """SQL for the number of words within three-word windows that occur twice or more.
 
     Each window becomes one BIGINT: its hash in the high bits, its position in as many low bits
-    as the text needs.  Sorting puts equal windows side by side.
+    as the text needs.  Sorting puts equal windows side by side.  Since the position takes bits from
+    the hash, windows that agree there are then sorted and compared by their words.
     """
     windows = "transform(sequence(0, size(words) - 3), i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), bits) | i)"
-    same = "shiftright(x, bits) = shiftright(get(keys, {}), bits)"
-    repeated = f"filter(keys, (x, i) -> coalesce({same.format('i - 1')}, false) OR coalesce({same.format('i + 1')}, false))"
-    starts = f"transform({repeated}, x -> x & (shiftleft(1L, bits) - 1))"
+    alike = _beside("keys", "shiftright(x, bits) = shiftright({}, bits)")
+    places = f"transform({alike}, x -> x & (shiftleft(1L, bits) - 1))"
+    spelled = f"transform({places}, p -> struct(words[p] AS a, words[p + 1] AS b, words[p + 2] AS c, p AS place))"
+    equal = _beside("found", "x.a = {0}.a AND x.b = {0}.b AND x.c = {0}.c")
+    starts = f"transform({equal}, x -> x.place)"
     covered = "size(array_distinct(concat(starts, transform(starts, p -> p + 1), transform(starts, p -> p + 2))))"
-    counted = _let("bits", "length(bin(size(words)))", _let("keys", f"sort_array({windows})", _let("starts", starts, covered)))
-    return f"CASE WHEN size(words) < 3 THEN 0 ELSE {counted} END"
+    counted = _let("found", f"sort_array({spelled})", _let("starts", starts, covered))
+    return f"CASE WHEN size(words) < 3 THEN 0 ELSE {_let('bits', 'length(bin(size(words)))', _let('keys', f'sort_array({windows})', counted))} END"
+
+
+def _beside(name: str, same: str) -> str:
+    """SQL for the elements ``x`` of a sorted array that are the ``same`` as the one before or after."""
+    before, after = (same.format(f"get({name}, i {step} 1)") for step in "-+")
+    return f"filter({name}, (x, i) -> coalesce({before}, false) OR coalesce({after}, false))"
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -170,6 +170,12 @@ def test_rule_measurements_equal_brute_force(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == _measured(r.text)
 
 
+def test_windows_with_similar_hashes_are_no_repeats(spark):
+    """The hashes of the last two windows agree in the 43 bits that a text of this length leaves them."""
+    text = " ".join([*(f"f{n}" for n in range(1 << 20)), "x y w985577 between x y w6191680"])
+    assert [r.n_repeat_words for r in quality_rules.ledger(documents(spark, [text, text + " x y w985577"])).select("n_repeat_words").collect()] == [0, 6]
+
+
 def test_ablations_count_what_each_rule_rejects(spark):
     entries = spark.createDataFrame([(0,), (1,), (1,), (3,), (8,)], "failures long")
     assert {r.rule: (r.rejected, r.rejected_alone) for r in quality_rules.ablations(entries, "v1").collect()} == {"few_words": (3, 2), "repeated_phrases": (1, 0)}
