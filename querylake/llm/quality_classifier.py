@@ -2,7 +2,8 @@
 
 Features are indicators of n-grams: single words, and runs of one to three word shapes.  A shape
 keeps the kinds of characters of a word (``Hello!!`` is ``Aa!``), and a word that repeats the one
-before it has a shape of its own.  Each indicator is scaled by its class log-count ratio, as naive Bayes
+before it has a shape of its own.  Very long words, such as paragraphs of a script without spaces,
+count as several words.  Each indicator is scaled by its class log-count ratio, as naive Bayes
 would weigh it; a linear model with hinge loss is then fitted by dual coordinate descent.
 """
 
@@ -22,6 +23,10 @@ PASSES = 10
 #: Penalty of a misplaced example, shared out so that both labels weigh the same.
 COST = 1.0
 
+#: Characters of a word; longer ones are cut into consecutive words.
+WORD_LENGTH = 40
+
+_pieces = re.compile(rf"\S{{1,{WORD_LENGTH}}}").findall
 _kinds = re.compile(r"[^\W\d_]+|\d+|(.)\1*", re.DOTALL)
 
 
@@ -33,7 +38,7 @@ def _kind(text: str) -> str:
 
 
 def _shape(word: str) -> str:
-    return _kind(word) if word.isalpha() else _kinds.sub(lambda run: _kind(run.group()), word[:40])
+    return _kind(word) if word.isalpha() else _kinds.sub(lambda run: _kind(run.group()), word)
 
 
 def _number(word: str) -> int:
@@ -48,6 +53,8 @@ _numbers = Memory(_number)
 def ngrams(text: str) -> np.ndarray:
     """The distinct hashed n-grams of a text."""
     words = text.split()
+    if max(map(len, words), default=0) > WORD_LENGTH:
+        words = _pieces(text)
     both = np.fromiter(map(_numbers.__getitem__, words), np.int64, len(words))
     shape = both & 0xFFFFFFFF
     shape[1:][both[1:] == both[:-1]] = 1

@@ -220,6 +220,15 @@ def test_classifiers_on_held_out_rows(spark, score, label, good, bad):
     assert {r.score for r in score(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_long_words_are_seen_whole():
+    def shapes(text):
+        return {number for number in quality_classifier.ngrams(text).tolist() if number >> 40}
+
+    start = "word1," * 10
+    assert shapes(start + "more2," * 10) != shapes(start + "$$##!!" * 10)
+    assert shapes("词" * 100 + "!?" * 30) > shapes("词" * 80)
+
+
 def test_shipped_and_joined_scores_agree(spark):
     texts = [GOOD * 3] * 10 + ["zeta eta theta iota kappa " * 8] * 10 + [None, ""]
     docs, target = documents(spark, texts), spark.createDataFrame([(n,) for n in range(5)], "doc_id long")
