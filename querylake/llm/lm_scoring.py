@@ -42,9 +42,9 @@ def _encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Replace ``text`` by ``ids``, 32-bit integers."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        made = encoder(tokenizer)
         for batch in batches:
-            ids = [encode(text.as_py() or "").astype("<u2" if encoder(tokenizer).dtype.itemsize == 2 else "<u4").tobytes() for text in batch.column(2)]
+            ids = [text.tobytes() for text in made.encode_all(batch.column(2))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], names=["doc_id", "target", "ids"])
 
     return map_batches(docs, task, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, target boolean, ids binary")

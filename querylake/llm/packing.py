@@ -137,7 +137,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, key
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        made = encoder(tokenizer)
         next_id = TaskContext.get().partitionId() << 40
         keys: list = []
         pieces: list[tuple] = []
@@ -145,8 +145,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, key
         key_type = None
         for batch in batches:
             key_type = batch.column(0).type
-            for name, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(body.as_py() or ""), end_id).astype("<u4" if end_id >> 16 else encoder(tokenizer).dtype)
+            for name, ids in zip(batch.column(0).to_pylist(), made.encode_all(batch.column(1))):
+                ids = np.append(ids, end_id).astype("<u4" if end_id >> 16 else made.dtype)
                 pieces += [(len(keys), n, start, ids[start : start + size]) for n, (start, size) in enumerate(cut(len(ids), capacity))]
                 keys.append(name)
                 tokens += len(ids)

@@ -168,13 +168,13 @@ def write_ids(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id",
     folder = file_uri(spark, new_folder(spark, "token-ids"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, writer, uri = encoder(tokenizer).encode, None, ""
+        writer, uri = None, ""
         for batch in batches:
-            for name, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for name, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode_all(batch.column(1))):
                 if writer is None:
                     uri, stream = create(folder, ".s8b")
                     writer = Writer(stream)
-                writer.add(name, np.append(encode(body.as_py()), np.uint32(end_id)))
+                writer.add(name, np.append(ids, np.uint32(end_id)))
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "file": [uri], "docs": [len(writer.keys)], "n_ids": [writer.total]})
