@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylake.llm import (
+    bpe,
+    collocations,
     decontamination,
     lm_scoring,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     simhash,
@@ -65,6 +68,41 @@ def token_id_files(spark: SparkSession, folder: str, tokenizers: str | None = No
     return token_ids.read_ids(token_ids.write_ids(docs, tokenizer_file("word_bpe_49k.json", tokenizers), end_id=1))
 
 
+def encoded_texts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Checksums of every document's token ids, and of the text decoded from them."""
+    docs = bpe.encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
+    ids = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, of those that occur 30 times or more."""
+    return collocations.collocations(read_table(spark, folder, "documents"), least=30, top=2000, covered=80)
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """How often each document repeats a passage four times or more in a row, and the run with the most repetitions.
+
+    ``runs_sha256`` and ``collapsed_sha256`` are checksums of the list of runs and of the text without the repetitions.
+    """
+    def more_often(a, b):
+        difference = a["length"] * b["period"] - b["length"] * a["period"]
+        return F.when(difference > 0, -1).when(difference < 0, 1).otherwise(F.signum(F.when(a["start"] == b["start"], a["period"] - b["period"]).otherwise(a["start"] - b["start"]))).cast("int")
+
+    found = periodic_runs.periodic_runs(docs, times=4, least=6).withColumn("best", F.get(F.array_sort("runs", more_often), F.lit(0)))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near-duplicates that it belongs to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), distance=4, width=4)
