@@ -164,27 +164,30 @@ class Codec(Encoder):
             raise ValueError("only byte-level BPE files with a known split pattern can be used")
         steps = json.loads(spec)
         self.merges = Merges(steps["model"])
+        self.bytes = {letter: bytes([byte]) for byte, letter in byte_letters().items()}
         self.marks = re.compile("|".join(re.escape(token) for token in sorted(self.added, key=len, reverse=True)) or "(?!)")
         size = self.tokenizer.get_vocab_size()
         self.tokens = pa.array([self.tokenizer.id_to_token(n) or "" for n in range(size)])
         self.joined = steps["decoder"] is None  # then a decoded text is the tokens with spaces between
 
-    def _merge(self, words: list[list[str]]) -> list[bytes]:
+    def _merge(self, words: list[list[bytes]]) -> list[bytes]:
         """Ids of each list of words; a word that occurs more than once is merged once."""
-        place: dict[str, int] = {}
+        place: dict[bytes, int] = {}
         order = [place.setdefault(word, len(place)) for inside in words for word in inside]
-        made = [ids.astype(self.dtype).tobytes() for ids in self.merges.encode([word.encode() for word in place])]
+        made = [ids.astype(self.dtype).tobytes() for ids in self.merges.encode(list(place))]
         taken = iter(map(made.__getitem__, order))
         return [b"".join([next(taken) for _ in inside]) for inside in words]
 
     def _new(self, pieces: list[str]) -> list[bytes]:
-        return self._merge(self._words(pieces))
+        return self._merge([[word.encode() for word in words] for words in self._words(pieces)])
 
     def _whole(self, text: str) -> np.ndarray:
-        """Ids of a text that holds added tokens, or white space that belongs to its words."""
+        """Ids of a text that holds added tokens, unusual characters, or white space that belongs to its words."""
         ids, start = [], 0
         for mark in [*self.marks.finditer(text), None]:
-            ids.append(self._merge([self.split(self.normalize(text[start : mark.start() if mark else len(text)]))])[0])
+            part = self.normalize(text[start : mark.start() if mark else len(text)])
+            words = [b"".join(map(self.bytes.__getitem__, word)) for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+            ids.append(self._merge([words])[0])
             if mark:
                 ids.append(np.array([self.tokenizer.token_to_id(mark[0])], self.dtype).tobytes())
                 start = mark.end()

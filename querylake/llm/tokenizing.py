@@ -41,6 +41,14 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+_SPACING = dict.fromkeys(map(ord, "\n\r\t"))
+
+
+def _is_usual(piece: str) -> bool:
+    """False if a piece holds characters that libraries may class apart, as they follow other versions of Unicode."""
+    return piece.isprintable() or piece.translate(_SPACING).isprintable()
+
+
 def cut_bytes(ids: np.ndarray, ends: list[int]) -> list[bytes]:
     """The bytes of consecutive stretches of ``ids``."""
     size, held = ids.itemsize, ids.tobytes()
@@ -136,6 +144,9 @@ class Encoder:
         new = [n for n, ids in enumerate(made) if ids is None]
         if self.spaced:
             new = [n for n in new if pieces[n] and len(pieces[n].strip()) == len(pieces[n])]
+        for n in [n for n in new if not _is_usual(pieces[n])]:
+            made[n] = self._whole(" " * self.spaced + pieces[n]).tobytes()
+        new = [n for n in new if made[n] is None]
         for at in range(0, len(new), 50_000):
             some = new[at : at + 50_000]
             for n, ids in zip(some, self._new([pieces[n] for n in some])):
