@@ -28,7 +28,20 @@ def cursor_parts(table_rows: DataFrame, as_of, lookback_days: int = 3) -> DataFr
 def resume_cursor(table_rows: DataFrame, as_of, backfill_period: str,
                   lookback_days: int = 3) -> DataFrame:
     """One row, even for an empty table: window_start and window_end."""
-    parts = cursor_parts(table_rows, as_of, lookback_days)
+    return _window(cursor_parts(table_rows, as_of, lookback_days), as_of, backfill_period)
+
+
+def resume_cursor_of_days(days: DataFrame, as_of, backfill_period: str,
+                          lookback_days: int = 3) -> DataFrame:
+    """The same from one row per day with its ``oldest_in_flight`` and ``latest_start``: a
+    lookback begins at a midnight, so it takes whole days."""
+    oldest, horizon = F.col("oldest_in_flight"), ts_literal(in_flight_horizon(as_of, lookback_days))
+    parts = days.agg(F.min(F.when(oldest >= horizon, oldest)).alias("oldest_in_flight"),
+                     F.max("latest_start").alias("latest_start"))
+    return _window(parts, as_of, backfill_period)
+
+
+def _window(parts: DataFrame, as_of, backfill_period: str) -> DataFrame:
     backfill = lookback_bound(ts_literal(as_of), F.lit(backfill_period))
     return parts.select(
         F.coalesce("oldest_in_flight", "latest_start", backfill).alias("window_start"),

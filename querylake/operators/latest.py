@@ -71,12 +71,13 @@ def latest_records(landed: DataFrame, columns: list[str] | None = None) -> DataF
 def current_state(table_rows: DataFrame) -> DataFrame:
     """One row per non-NULL query_id of a history table that stores some keys twice:
     a final row first, then the later query end, then status exactly RUNNING, then the
-    later start date."""
+    later start date, then the row with more fields filled."""
     order = F.struct(
         F.coalesce(F.col("is_final"), F.lit(False)).cast("int"),
         F.col("query_end_time"),
         F.coalesce(F.col("status") == "RUNNING", F.lit(False)).cast("int"),
         F.col(PARTITION_COLUMN),
+        filled_fields(table_rows.columns),
         content_hash(table_rows, [c for c in table_rows.columns]),
     )
     return latest_by(table_rows, order, table_rows.columns)

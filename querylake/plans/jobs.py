@@ -32,13 +32,14 @@ from querylake.operators.filters import (
     filter_time_range as keep_time_range, filter_users as keep_users,
     filter_warehouses as keep_warehouses, require_current_user, require_window,
 )
-from querylake.operators.latest import current_state, latest_records
+from querylake.operators.latest import content_hash, current_state, latest_records
 from querylake.operators.shaping import add_columns, project_history, read_column_expressions
 from querylake.plans.loader import Landing, QueryHistoryLoader
 from querylake.plans.settings import LoaderSettings, read_run_config, validate_run_configs
 from querylake.plans.settings import fetch_requests as requests_of
 from querylake.schema import LANDED_FEED_COLUMNS, PARTITION_COLUMN
 from querylake.session import new_run_id, work_root
+from querylake.sinks.daily_summary import DailySummary
 from querylake.sinks.history_table import HistoryTable, utc_day
 from querylake.sources import json_records as J
 from querylake.sources.landed import read_feed, read_fetches, with_fetch_info
@@ -152,7 +153,9 @@ def reset_and_reload(spark: SparkSession, landing_dir: str, config_id: int = 4)
 
 
 def current_user_ingest(spark: SparkSession, landing_dir: str, config_id: int = 8) -> DataFrame:
-    """Incremental load of the caller's own queries; the cursor still reads the whole table."""
+    """Incremental load of the caller's own queries; the cursor still reads the whole table.  A
+    setting without a caller is refused."""
+    require_current_user(setting(spark, landing_dir, config_id).current_user_id)
     loader, _ = _run(spark, landing_dir, config_id)
     return loader.table.read()
 
@@ -234,13 +237,20 @@ def _classified(spark, landing_dir, window_start, landed_by) -> DataFrame:
     return M.classify(scope, batch, dict(stored.dtypes))
 
 
+def batch_id(batch: DataFrame, window_start: str) -> str:
+    """The same for every batch of the same window and rows, so that a replayed one is recognised."""
+    rows, total = batch.agg(F.count(F.lit(1)), F.sum(content_hash(batch, batch.columns).cast("decimal(20, 0)"))).collect()[0]
+    return f"upsert-{window_start}-{rows}-{total or 0}".replace(" ", "T").replace(":", "")
+
+
 def upsert(spark: SparkSession, landing_dir: str, window_start: str = "2026-10-18 10:00:00",
            landed_by: str = RUN_CLOCK) -> DataFrame:
     """Upsert the latest records landed by ``landed_by`` that started at or after
     ``window_start`` into a copy of the stored table; the table afterwards."""
     s, table = private_table(spark, LoaderSettings("spark_catalog", "observe", "query_history"),
                              landing_dir)
-    table.upsert(_upsert_batch(spark, landing_dir, window_start, landed_by), window_start)
+    batch = _upsert_batch(spark, landing_dir, window_start, landed_by)
+    table.upsert(batch, window_start, publish_id=batch_id(batch, window_start))
     return table.read()
 
 
@@ -281,10 +291,31 @@ def schema_evolution(spark: SparkSession, landing_dir: str,
     s, table = private_table(spark, LoaderSettings("spark_catalog", "observe", "query_history"),
                              landing_dir)
     extra = column_expressions(spark, landing_dir, extra_config)
-    table.upsert(_upsert_batch(spark, landing_dir, window_start, landed_by, extra), window_start)
+    batch = _upsert_batch(spark, landing_dir, window_start, landed_by, extra)
+    table.upsert(batch, window_start, publish_id=batch_id(batch, window_start))
     return table.read()
 
 
+def table_repair(spark: SparkSession, landing_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Repair a copy of the stored table: one row per query, and old unfinished ones get the final
+    state landed by ``as_of``; the table afterwards."""
+    _, table = private_table(spark, LoaderSettings("spark_catalog", "observe", "query_history"),
+                             landing_dir)
+    table.repair(project_history(batch_latest_state(spark, landing_dir, as_of)))
+    return table.read()
+
+
+def usage_rollup_refresh(spark: SparkSession, landing_dir: str, config_id: int = 1,
+                         clocks=(RUN_CLOCK, "2026-10-27 12:00:00")) -> DataFrame:
+    """Loads in turn that keep a daily summary of the table current and resume from it; the summary."""
+    s, table = private_table(spark, setting(spark, landing_dir, config_id), landing_dir)
+    summary = DailySummary(table)
+    summary.create_if_absent()
+    for clock in clocks:
+        _loader(spark, landing_dir, replace(s, as_of=clock), table).run()
+    return summary.read()
+
+
 def late_update_refresh(spark: SparkSession, landing_dir: str, config_id: int = 1) -> DataFrame:
     """Stored QUEUED/RUNNING rows and the status the load gives them (unchanged when no
     batch row replaces them)."""

@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from querylake.functions.sizing import BROADCAST_MAX_BYTES
@@ -36,9 +37,12 @@ from querylake.sources.landed import with_fetch_info
 
 @dataclass
 class Landing:
-    """Landed records (fixed feed schema plus fetch_id) and their fetch manifest."""
+    """Landed records (fixed feed schema plus fetch_id) and their fetch manifest.  Continuous
+    runs stream new files from ``records_path``."""
     records: DataFrame
     fetches: DataFrame
+    records_path: str | None = None
+    fetches_path: str | None = None
 
     def landed(self, landed_by=None, ended_since=None) -> DataFrame:
         return with_fetch_info(self.records, self.fetches, landed_by, ended_since=ended_since)
@@ -134,12 +138,18 @@ class QueryHistoryLoader:
         finally:
             batch.unpersist()
 
-    def run(self) -> MergeReport:
-        """A triggered run: one cycle, then compaction.  A setting for continuous runs is
-        refused: ``querylake.streaming.continuous.continuous_ingest`` starts those."""
+    def run(self, **stream_options) -> MergeReport | StreamingQuery:
+        """A triggered run does one cycle, then compacts.  A continuous one starts the streaming load
+        and returns its query, which runs until stopped; ``stream_options`` are those of
+        :func:`querylake.streaming.continuous.continuous_ingest`."""
         if self.settings.pipeline_mode == "continuous":
-            raise ValueError("pipeline_mode is 'continuous': start it with "
-                             "querylake.streaming.continuous.continuous_ingest")
+            from querylake.streaming.continuous import continuous_ingest
+
+            if not (self.landing.records_path and self.landing.fetches_path):
+                raise ValueError("a continuous run needs the paths of the landed records and fetches")
+            return continuous_ingest(self.spark, self.settings, self.landing.records_path,
+                                     self.landing.fetches_path, extra_columns=self.extra_columns,
+                                     schema_location=self.table.schema_location, **stream_options)
         report = self.run_once()
         self.table.compact()
         return report

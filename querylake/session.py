@@ -54,10 +54,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def folder_size(spark: SparkSession, path: str) -> int:
-    """Bytes of all files in a folder."""
-    fs, jpath = _fs_and_path(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())
+def file_sizes(spark: SparkSession, uri: str) -> list[int]:
+    """Bytes of each data file in a folder, given as a URI the way Spark lists input files."""
+    jvm = spark.sparkContext._jvm
+    fs, jpath = _fs_and_path(spark, jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString())
+    return [int(f.getLen()) for f in fs.listStatus(jpath)
+            if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
 
 
 def modified_ms(spark: SparkSession, path: str) -> int | None:

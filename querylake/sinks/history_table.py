@@ -1,10 +1,10 @@
 """The history table: a catalog Parquet table partitioned by ``query_start_date``.
 
-Writes replace whole day partitions (dynamic partition overwrite, set as a table option so
-other days are never touched).  Each write is first staged under the work folder with a
-manifest of the days it replaces, then published; a publish that was cut short is finished
-from its staging before the next load computes its cursor.  One writer at a time is
-assumed; readers may observe a partly published batch.
+Every day has two folders, and the catalog points to one of them.  A write puts the new content of the
+days that it changes into their other folders, in its final layout, and so writes each row once.  A manifest
+then lists the days, and publishing points the catalog to the new folders, one day at a time.  A
+reader sees each day as it was or as it is now, never a part of it.  A publish that was cut short is
+finished before the next write or cursor.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -21,20 +21,24 @@ from pyspark.storagelevel import StorageLevel
 from querylake.functions.sizing import broadcast_if_small
 from querylake.functions.timefns import to_epoch_ms, utc_date
 from querylake.operators import merge as M
+from querylake.operators import repair as R
 from querylake.operators.cursor import resume_cursor
 from querylake.operators.filters import in_flight_horizon
 from querylake.schema import COLUMN_COMMENTS, PARTITION_COLUMN, TABLE_FIELDS
 from querylake.session import (
-    folder_size, list_dirs, modified_ms, new_run_id, path_exists, read_marker, remove_own_folder, work_root,
+    file_sizes, list_dirs, modified_ms, new_run_id, path_exists, read_marker, remove_own_folder, work_root,
     write_marker,
 )
 
-# Size of a data file, for laying out days and for telling which are fragmented; rows per file
-# where the size is not known yet.
-ROWS_PER_FILE = 500_000
+# Size of a data file, for laying out days and for telling which are fragmented, and of a row where
+# nothing is stored yet to measure it.
 BYTES_PER_FILE = 256 * 1024 * 1024
+BYTES_PER_ROW = 512
+# Root of the second folder of each day, within the table's own; listings skip it.
+SECOND = "_second"
 EVOLVED_PROPERTY = "querylake.added_columns"
 INCARNATION_PROPERTY = "querylake.incarnation"
+SUMMARY_PROPERTY = "querylake.daily_summary"
 
 
 def quote(identifier: str) -> str:
@@ -78,6 +82,9 @@ class MergeReport:
 class HistoryTable:
     """Handle on one history table, addressed as catalog.schema.table."""
 
+    #: Column that the rows of a day are sorted by.
+    CLUSTERED_BY = "query_start_time"
+
     def __init__(self, spark: SparkSession, catalog: str | None, schema: str, table: str,
                  schema_location: str | None = None):
         self.spark = spark
@@ -108,12 +115,11 @@ class HistoryTable:
             f"TBLPROPERTIES ({_sql_string(INCARNATION_PROPERTY)} = {_sql_string(new_run_id())})")
 
     def reset(self) -> None:
-        """Drop the table and its data (and the streaming load's record-order companion),
-        and recreate it empty in the base schema."""
-        companion = ".".join(quote(p) for p in (self.catalog, self.schema,
-                                                 f"{self.table}__record_order"))
-        if not self.table.endswith("__record_order"):
-            self.spark.sql(f"DROP TABLE IF EXISTS {companion}")
+        """Drop the table and its data (and its companions: the streaming load's record order
+        and the daily summary), and recreate it empty in the base schema."""
+        for suffix in ("__record_order", "__daily"):
+            companion = (self.catalog, self.schema, self.table + suffix)
+            self.spark.sql(f"DROP TABLE IF EXISTS {'.'.join(map(quote, companion))}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.create_if_absent()
 
@@ -126,6 +132,15 @@ class HistoryTable:
         stream progress saved for an older incarnation is never reused."""
         return self._properties().get(INCARNATION_PROPERTY, "initial")
 
+    def keeps_summary(self) -> bool:
+        """Whether a daily summary follows this table."""
+        return SUMMARY_PROPERTY in self._properties()
+
+    def _summary(self):
+        from querylake.sinks.daily_summary import DailySummary
+
+        return DailySummary(self)
+
     def _added_columns(self) -> list[str]:
         raw = self._properties().get(EVOLVED_PROPERTY, "")
         return [c for c in raw.split(",") if c]
@@ -171,14 +186,19 @@ class HistoryTable:
         have = set(self.types())
         extra = [(c, t) for c, t in rows.dtypes if c not in have]
         self.add_columns(extra, track=False)
-        self._write_days(rows.select(*self.spark.table(self.name).columns))
+        publish_id = "adopt-" + new_run_id()
+        counts = {r[0]: r["count"] for r in rows.groupBy(PARTITION_COLUMN).count().collect()}
+        self.stage(rows, list(counts), publish_id, counts)
+        self.publish_staged(publish_id)
 
     # ---- cursor ------------------------------------------------------------------------
 
     def cursor(self, as_of, backfill_period: str, lookback_days: int = 3) -> DataFrame:
         """Resume cursor of the stored table, scanning only the days that can decide it:
         those from the earlier of the in-flight horizon and the latest stored day, and the
-        partition of rows without a date."""
+        partition of rows without a date.  A table with a daily summary isn't scanned at all."""
+        if self.keeps_summary():
+            return self._summary().cursor(as_of, backfill_period, lookback_days)
         days = [d for d in self.partitions() if d is not None]
         rows = self.read()
         undated = F.col(PARTITION_COLUMN).isNull()
@@ -205,52 +225,51 @@ class HistoryTable:
         """Whether an upsert with this caller-given id has been published."""
         return path_exists(self.spark, self._applied_marker(publish_id))
 
-    def _write_days(self, rows: DataFrame, size: int | None = None) -> None:
-        """Replace the day partitions present in ``rows`` (dynamic overwrite), each laid out
-        in files clustered by start time.  ``size`` is their size in bytes where known.  Big
-        writes are range-partitioned on (day, start) so a hot day is split over several tasks
-        and files."""
-        parts = max(1, math.ceil(rows.count() / ROWS_PER_FILE if size is None
-                                 else size / BYTES_PER_FILE))
-        if parts == 1:
-            laid_out = rows.repartition(1)
-        else:
-            laid_out = rows.repartitionByRange(parts, F.col(PARTITION_COLUMN),
-                                               F.col("query_start_time"))
-        laid_out = laid_out.sortWithinPartitions(PARTITION_COLUMN, "query_start_time")
-        laid_out.write.insertInto(self.name, overwrite=True)
-
-    def _write_whole_days(self, rows: DataFrame, files: dict[str, int]) -> None:
-        """Replace the days in ``rows``: those in ``files`` in that many files, others in one."""
-        day = F.col(PARTITION_COLUMN)
-        rest = rows
-        for iso, n in files.items():
-            one = day == F.lit(date.fromisoformat(iso))
-            rest = rest.where(~F.coalesce(one, F.lit(False)))
-            rows.where(one).repartitionByRange(n, "query_start_time").sortWithinPartitions(
-                "query_start_time").write.insertInto(self.name, overwrite=True)
-        rest.repartitionByRange(PARTITION_COLUMN).sortWithinPartitions(
-            PARTITION_COLUMN, "query_start_time").write.insertInto(self.name, overwrite=True)
-
-    def stage(self, rows: DataFrame, days: list, publish_id: str,
-              present: list | None = None, n_rows: int | None = None,
-              once: bool = False, files: dict | None = None) -> str:
-        """Write the new content of ``days`` to durable staging, then its manifest: the days
-        to replace, the days that keep rows, and the row count.  With ``once`` the publish is
-        remembered, see :meth:`was_applied`.  ``files`` gives days of more than one file their number and
-        every other day a single file."""
-        folder = f"{self._staging_root()}/{publish_id}"
-        rows.select(*self.spark.table(self.name).columns).write.mode("overwrite").parquet(
-            folder + "/rows")
-        if present is None or n_rows is None:
-            counts = (self.spark.read.parquet(folder + "/rows")
-                      .groupBy(PARTITION_COLUMN).count().collect())
-            present = [r[0] for r in counts]
-            n_rows = sum(r["count"] for r in counts)
-        write_marker(self.spark, folder + "/_MANIFEST", json.dumps(
-            {"days": _iso(days), "present": _iso(present), "rows": n_rows, "once": once,
-             "files": files and {d.isoformat(): n for d, n in files.items() if d}, "whole": files is not None}))
-        return folder
+    def _folders(self) -> dict:
+        """The folder that holds each day's files, from a file listing alone."""
+        return {_day_of(f): f.rsplit("/", 1)[0] for f in self.spark.table(self.name).inputFiles()}
+
+    def _laid_out(self, rows: DataFrame, files: dict) -> DataFrame:
+        """``rows`` in one partition per file: days of several files by ranges of their own, others whole.
+        Rows of one start are told apart by key, so many of them don't end up in one file."""
+        by, day = self.CLUSTERED_BY, F.col(PARTITION_COLUMN)
+        large = {d: n for d, n in files.items() if n > 1}
+        small = [d for d in files if d not in large]
+        parts = [rows.where(on_days([d])).repartitionByRange(n, by, M.KEY) for d, n in large.items()]
+        if small or not parts:
+            parts.append(rows.where(on_days(small)).repartitionByRange(day) if len(small) > 1
+                         else rows.where(on_days(small)).repartition(1))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.union(part)
+        return out.sortWithinPartitions(PARTITION_COLUMN, by)
+
+    def stage(self, rows: DataFrame, days: list, publish_id: str, counts: dict | None = None,
+              once: bool = False, sizes: dict | None = None,
+              bytes_per_file: int | None = None) -> None:
+        """Write the new content of ``days`` beside the present one, then a manifest of where
+        each day's rows are.  Days without rows are dropped when published.
+
+        ``counts`` has the rows of each day, ``sizes`` their expected bytes where known.  With
+        ``once`` the publish is remembered, see :meth:`was_applied`."""
+        if counts is None:
+            counts = {r[0]: r["count"] for r in rows.groupBy(PARTITION_COLUMN).count().collect()}
+        target = bytes_per_file or BYTES_PER_FILE
+        files = {d: max(1, round((sizes or {}).get(d, n * BYTES_PER_ROW) / target))
+                 for d, n in counts.items() if n}
+        root = self.location()
+        present = self._folders()
+        to_second = {d: f"/{SECOND}/" not in present[d] if d in present else False for d in files}
+        rows = rows.select(*self.spark.table(self.name).columns)
+        for second in sorted(set(to_second.values())):
+            chosen = {d: n for d, n in files.items() if to_second[d] == second}
+            (self._laid_out(rows, chosen).write.partitionBy(PARTITION_COLUMN)
+             .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+             .parquet(f"{root}/{SECOND}" if second else root))
+        write_marker(self.spark, f"{self._staging_root()}/{publish_id}/_MANIFEST", json.dumps(
+            {"first": _iso(d for d in files if not to_second[d]),
+             "second": _iso(d for d in files if to_second[d]),
+             "dropped": _iso(d for d in days if d not in files), "once": once}))
 
     def publish_staged(self, publish_id: str) -> bool:
         """Publish a complete staging (idempotent); discard an incomplete one."""
@@ -260,24 +279,27 @@ class HistoryTable:
             remove_own_folder(self.spark, folder)
             return False
         m = json.loads(manifest)
-        present = set(_days(m["present"]))
-        if m.get("whole"):
-            self._write_whole_days(self.spark.read.parquet(folder + "/rows"), m["files"] or {})
-        elif m["rows"]:
-            self._write_days(self.spark.read.parquet(folder + "/rows"),
-                             folder_size(self.spark, folder + "/rows"))
-        for d in _days(m["days"]):
-            if d not in present:
-                self._drop_day(d)
+        root = self.location()
+        present = set(self.partitions())
+        for place, days in ((root, _days(m["first"])), (f"{root}/{SECOND}", _days(m["second"]))):
+            for d in days:
+                name = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
+                location = _sql_string(f"{place}/{PARTITION_COLUMN}={name}")
+                change = (f"{_partition(d)} SET LOCATION" if d in present
+                          else f"ADD {_partition(d)} LOCATION")
+                self.spark.sql(f"ALTER TABLE {self.name} {change} {location}")
+        for d in _days(m["dropped"]):
+            self._drop_day(d)
+        self.spark.catalog.refreshTable(self.name)  # a folder may have held other files before
+        if self.keeps_summary():
+            self._summary().refresh(_days(m["first"] + m["second"] + m["dropped"]))
         if m.get("once"):
             write_marker(self.spark, self._applied_marker(publish_id), "")
         remove_own_folder(self.spark, folder)
         return True
 
     def _drop_day(self, day: date | None) -> None:
-        value = "NULL" if day is None else f"DATE'{day.isoformat()}'"
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION "
-                       f"({quote(PARTITION_COLUMN)} = {value})")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(day)}")
 
     def finish_pending(self) -> int:
         """Publish stagings left by an interrupted run, in the order they were staged;
@@ -308,6 +330,7 @@ class HistoryTable:
         report.  With a ``publish_id`` the batch is applied once: repeating the call changes
         nothing, not even for rows without a query_id.
         """
+        self.finish_pending()
         once = publish_id is not None
         if once and self.was_applied(publish_id):
             batch = batch.limit(0)
@@ -363,13 +386,13 @@ class HistoryTable:
         try:
             stats = (classified.groupBy(M.ACTION, M.STORED_DATE, PARTITION_COLUMN)
                      .agg(F.count(F.lit(1)).alias("n")).collect())
-            counts = {M.UPDATE: 0, M.KEEP: 0, M.INSERT: 0}
+            done = {M.UPDATE: 0, M.KEEP: 0, M.INSERT: 0}
             touched: set = set()
             before: dict = {}
             after: dict = {}
             for r in stats:
                 act, old, new, n = r[M.ACTION], r[M.STORED_DATE], r[PARTITION_COLUMN], r["n"]
-                counts[act] += n
+                done[act] += n
                 if act != M.INSERT:
                     before[old] = before.get(old, 0) + n
                 after[new] = after.get(new, 0) + n
@@ -379,10 +402,9 @@ class HistoryTable:
                     touched.add(new)
             touched_days = sorted(touched, key=lambda d: (d is not None, d))
             if touched_days:
-                present = [d for d in touched_days if after.get(d, 0) > 0]
+                counts = {d: after.get(d, 0) for d in touched_days}
                 self.stage(classified.where(on_days(touched)).drop(M.ACTION, M.STORED_DATE),
-                           touched_days, publish_id, present,
-                           sum(after.get(d, 0) for d in touched_days), once)
+                           touched_days, publish_id, counts, once, self._expected(counts, before))
         finally:
             classified.unpersist()
         if touched_days:
@@ -394,12 +416,46 @@ class HistoryTable:
         return MergeReport(
             window_start=window_start if window_start is not None else floor, floor=floor,
             fetched=profile["rows"],
-            updated=counts[M.UPDATE], inserted=counts[M.INSERT],
+            updated=done[M.UPDATE], inserted=done[M.INSERT],
             unchanged=(None if total_after is None
-                       else total_after - counts[M.INSERT] - counts[M.UPDATE]),
+                       else total_after - done[M.INSERT] - done[M.UPDATE]),
             total=total_after,
             touched_days=touched_days, day_counts=day_counts)
 
+    def repair(self, latest: DataFrame) -> list:
+        """Leave one row of each query stored more than once, and give unfinished ones the final
+        state that has landed, however old they are.  ``latest`` has each query's latest record in
+        table columns.  Rows without a query_id stay.  Returns the days rewritten; a second run
+        finds none."""
+        self.finish_pending()
+        stored = self.read()
+        keys = R.keys_to_repair(stored, latest).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = R.repaired_rows(stored, keys, latest).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            day = F.col(PARTITION_COLUMN)
+            moved = stored.join(broadcast_if_small(keys), M.KEY, "left_semi").select(day)
+            days = [r[0] for r in moved.union(rows.select(day)).distinct().collect()]
+            if not days:
+                return []
+            held = stored.where(on_days(days))
+            others = held.where(F.col(M.KEY).isNotNull()).join(broadcast_if_small(keys), M.KEY, "left_anti")
+            content = held.where(F.col(M.KEY).isNull()).unionByName(others).unionByName(rows)
+            publish_id = "repair-" + new_run_id()
+            self.stage(content, days, publish_id, sizes={d: size for d, _, size in self.file_layout()})
+        finally:
+            rows.unpersist()
+            keys.unpersist()
+        self.publish_staged(publish_id)
+        return days
+
+    def _expected(self, counts: dict, before: dict) -> dict:
+        """The bytes that days of ``counts`` rows will have, judged by the ``before`` rows they hold now."""
+        held = {d: size for d, _, size in self.file_layout() if before.get(d)}
+        if not held:
+            return {}
+        each = sum(held.values()) / sum(before[d] for d in held)
+        return {d: n * (held[d] / before[d] if d in held else each) for d, n in counts.items()}
+
     # ---- compaction --------------------------------------------------------------------
 
     def location(self) -> str:
@@ -409,36 +465,37 @@ class HistoryTable:
     def file_layout(self) -> list[tuple]:
         """Per day partition: (day, data files, bytes), from a file listing alone (no scan
         of the data)."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.location())
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        prefix = PARTITION_COLUMN + "="
         out = []
-        if not fs.exists(root):
-            return out
-        for part in fs.listStatus(root):
-            name = part.getPath().getName()
-            if not part.isDirectory() or not name.startswith(prefix):
-                continue
-            value = name[len(prefix):]
-            day = None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
-            files = [f for f in fs.listStatus(part.getPath())
-                     if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
-            out.append((day, len(files), sum(f.getLen() for f in files)))
+        for day, folder in self._folders().items():
+            sizes = file_sizes(self.spark, folder)
+            out.append((day, len(sizes), sum(sizes)))
         return out
 
-    def compact(self, bytes_per_file: int = BYTES_PER_FILE) -> list:
+    def compact(self, bytes_per_file: int | None = None) -> list:
         """Rewrite fragmented days into files clustered by start time; rows do not change.
         A day needs it when it holds more files than its size calls for."""
-        right = {d: max(1, math.ceil(size / bytes_per_file)) for d, _, size in self.file_layout()}
-        need = [d for d, files, _ in self.file_layout() if files > right[d]]
+        self.finish_pending()
+        target = bytes_per_file or BYTES_PER_FILE
+        need = {d: size for d, files, size in self.file_layout() if files > math.ceil(size / target)}
         if not need:
             return []
         publish_id = "compact-" + new_run_id()
-        self.stage(self.spark.table(self.name).where(on_days(need)), need, publish_id,
-                   files={d: right[d] for d in need if right[d] > 1})
+        rows = self.spark.table(self.name).where(on_days(need))
+        self.stage(rows, list(need), publish_id, dict.fromkeys(need, 1), sizes=need,
+                   bytes_per_file=target)
         self.publish_staged(publish_id)
-        return need
+        return list(need)
+
+
+def _partition(day: date | None) -> str:
+    value = "NULL" if day is None else f"DATE'{day.isoformat()}'"
+    return f"PARTITION ({quote(PARTITION_COLUMN)} = {value})"
+
+
+def _day_of(file: str) -> date | None:
+    """The day that a data file belongs to, by its folder's name."""
+    value = file.rsplit("/", 2)[1].partition("=")[2]
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
 
 
 def _iso(days) -> list:

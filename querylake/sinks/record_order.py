@@ -21,6 +21,8 @@ ORDER_TYPE = ("struct<o1:bigint,o2:bigint,o3:int,o4:bigint,o5:int,o8:int,o9:bigi
 class RecordOrderTable(HistoryTable):
     """``<table>__record_order``: query_id, record_order, query_start_date."""
 
+    CLUSTERED_BY = "query_id"
+
     def __init__(self, history: HistoryTable):
         super().__init__(history.spark, history.catalog, history.schema,
                          f"{history.table}__record_order", history.schema_location)
@@ -37,10 +39,6 @@ class RecordOrderTable(HistoryTable):
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _write_days(self, rows: DataFrame, size: int | None = None) -> None:
-        rows.repartitionByRange(PARTITION_COLUMN, "query_id").sortWithinPartitions(
-            PARTITION_COLUMN, "query_id").write.insertInto(self.name, overwrite=True)
-
     def newest(self, floor) -> DataFrame:
         """Stored order per query in scope: days from ``floor`` on and undated rows."""
         return (self.read().where(scope_condition(floor, include_undated=True))

@@ -30,7 +30,7 @@ from querylake.plans.loader import apply_record_options
 from querylake.plans.settings import LoaderSettings
 from querylake.schema import LANDED_FEED_COLUMNS, LANDED_FEED_SCHEMA, PARTITION_COLUMN
 from querylake.session import work_root
-from querylake.sinks.history_table import HistoryTable
+from querylake.sinks.history_table import HistoryTable, utc_day
 from querylake.sinks.record_order import RecordOrderTable
 from querylake.sources.landed import read_fetches
 
@@ -78,10 +78,10 @@ class MicroBatchUpsert:
         if first is None:
             latest.unpersist()
             return
-        earliest = (self.table.read().select("query_id", PARTITION_COLUMN)
-                    .join(broadcast_if_small(latest.select("query_id")), "query_id", "left_semi")
-                    .agg(F.min(PARTITION_COLUMN)).collect()[0][0])
-        floor = min(d for d in (utc_day_of_ms(first), earliest) if d is not None)
+        if not self.settings.incremental_load:  # an explicit window also bounds what can match
+            floor = utc_day(self.settings.start_time)
+        else:
+            floor = self._first_day(latest, first)
         stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
         publish_id = f"stream-{stream}-{batch_id}"
         stored = self.orders.newest(floor)
@@ -94,7 +94,7 @@ class MicroBatchUpsert:
         try:
             applied = winners.select(*LANDED_FEED_COLUMNS).unionByName(nulls)
             batch = add_columns(project_history(applied), self.extra_columns)
-            self.table.upsert(batch, floor=floor, include_undated=True,
+            self.table.upsert(batch, floor=floor, include_undated=self.settings.incremental_load,
                               publish_id=publish_id, count_table=False)
             self.orders.replace(winners.select("query_id", "record_order", PARTITION_COLUMN),
                                 floor, publish_id=publish_id)
@@ -102,6 +102,13 @@ class MicroBatchUpsert:
             winners.unpersist()
             latest.unpersist()
 
+    def _first_day(self, latest: DataFrame, first_start: int):
+        """The earliest day that the batch writes into or that holds one of its keys."""
+        earliest = (self.table.read().select("query_id", PARTITION_COLUMN)
+                    .join(broadcast_if_small(latest.select("query_id")), "query_id", "left_semi")
+                    .agg(F.min(PARTITION_COLUMN)).collect()[0][0])
+        return min(d for d in (utc_day_of_ms(first_start), earliest) if d is not None)
+
 
 def continuous_ingest(spark: SparkSession, settings: LoaderSettings, landing_path: str,
                       fetches_path: str, checkpoint_location: str | None = None,
