@@ -49,6 +49,7 @@ ORACLE_FILES = {
     "epoch_ms_to_timestamp": "start_end_timestamps",
     "table_scan": "stored_rows_without_partition",
     "table_create": "stored_rows",
+    "table_repair": "repaired_table",
     "compact_cluster": "stored_rows",
     "warehouse_concurrency_peak": "warehouse_peak_concurrency",
     "warehouse_io_daily": "warehouse_io_daily",

@@ -77,16 +77,21 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a publish manifest) atomically enough for one writer."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file on the cluster file system."""
     fs, jpath = _fs_and_path(spark, path)
     out = fs.create(jpath, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(content))
     finally:
         out.close()
 
 
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a publish manifest) atomically enough for one writer."""
+    write_file(spark, path, text.encode("utf-8"))
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Read a marker written by :func:`write_marker`, or None when absent."""
     fs, jpath = _fs_and_path(spark, path)

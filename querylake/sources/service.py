@@ -19,6 +19,7 @@ Records are dicts of the 20 feed fields; missing fields read as NULL.
 from __future__ import annotations
 
 import importlib
+import io
 import json
 import os
 import zipfile
@@ -139,9 +140,9 @@ _SHIPPED: set = set()
 
 def ship_package(spark, module_name: str) -> None:
     """Make a locally imported package importable in Spark's Python workers by shipping it
-    as a zip with ``addPyFile`` (once per session).  Installed packages need nothing; the
-    zip is written under the work folder when that is a local path."""
-    from querylake.session import new_run_id, work_root
+    as a zip with ``addPyFile`` (once per session).  The zip lies under the work folder, on
+    whichever file system that is."""
+    from querylake.session import new_run_id, work_root, write_file
 
     top = module_name.split(".")[0]
     pkg = importlib.import_module(top)
@@ -151,23 +152,17 @@ def ship_package(spark, module_name: str) -> None:
     key = (id(spark.sparkContext), pkg_dir)
     if key in _SHIPPED:
         return
-    root = work_root(spark)
-    if root.startswith("file:"):
-        root = "/" + root[len("file:"):].lstrip("/")
-    if not root.startswith("/"):
-        _SHIPPED.add(key)
-        return
-    folder = os.path.join(root, "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, f"{top}-{new_run_id()}.zip")
     base = os.path.dirname(pkg_dir)
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
         for dirpath, dirnames, filenames in os.walk(pkg_dir):
             dirnames[:] = [d for d in dirnames if d != "__pycache__"]
             for name in filenames:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, name)
                     z.write(full, os.path.relpath(full, base))
+    path = f"{work_root(spark)}/pyfiles/{top}-{new_run_id()}.zip"
+    write_file(spark, path, packed.getvalue())
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(key)
 
