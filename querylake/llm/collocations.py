@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 from querylake.llm.tables import map_batches, stored
 
 #: Bytes of text that are fingerprinted at once.
-SECTION = 2 << 20
+SECTION = 1 << 19
 
 #: Fingerprints that a task counts before it passes the counts on.
-COUNTED = 6_000_000
+COUNTED = 1_500_000
+
+#: Rows that a task passes on at a time.
+ROWS = 100_000
 
 #: Phrases that a task counts by text before it passes the counts on.
-HELD_PHRASES = 400_000
+HELD_PHRASES = 200_000
 
 #: The bitmap of frequent fingerprints has two to the power of this many bits (16 MiB), at any size of corpus.
 BITMAP_BITS = 27
@@ -162,14 +165,20 @@ def _frequent(texts: DataFrame, least: int, bits: int, chosen: Callable[[Section
                 held.append(marks)
                 size += len(marks)
             if size >= COUNTED:
-                yield counted(held)
+                yield from counted(held)
                 held, size = [], 0
         if held:
-            yield counted(held)
-
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        marks, times = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(times.astype(np.int64))], names=["mark", "times"])
+            yield from counted(held)
+
+    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        marks = np.concatenate(held)
+        held.clear()
+        marks.sort()
+        first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])[: len(marks)])
+        times = np.diff(first, append=len(marks))
+        marks = marks[first].view(np.int64)
+        for at in range(0, len(marks), ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(marks[at : at + ROWS]), pa.array(times[at : at + ROWS])], names=["mark", "times"])
 
     counts = map_batches(texts, task, "mark long, times long").groupBy("mark").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
     bit = F.shiftrightunsigned("mark", 64 - BITMAP_BITS)
@@ -212,8 +221,9 @@ def phrase_counts(docs: DataFrame, least: int = 30, language: str = "lang", text
                 first, marks = section.phrases(n)
                 kept = _is_set((short if n < 3 else long).value, marks)
                 section.count(first[kept], n, marks[kept], counts[n])
-            if sum(map(len, counts)) >= HELD_PHRASES:
-                yield from rows(name, held.pop(name))
+            if sum(len(found) for counts in held.values() for found in counts) >= HELD_PHRASES:
+                for name in list(held):
+                    yield from rows(name, held.pop(name))
         for name, counts in held.items():
             yield from rows(name, counts)
 
