@@ -43,6 +43,9 @@ BITMAP_BITS = 27
 #: Bits in a row of a bitmap that Spark builds.
 ROW_BITS = 15
 
+#: Parts in which the phrases of a language are ranked before their best are ranked together.
+RANKED_PARTS = 256
+
 LONGEST = 4
 
 #: Phrases don't go beyond these characters.
@@ -267,7 +270,9 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
     is_covered = F.expr(f"100 * CAST(longer AS DECIMAL(20, 0)) >= {covered} * CAST(a AS DECIMAL(20, 0))")
     kept = scored.join(inner, ["lang", "phrase"], "left").where(~F.coalesce(is_covered, F.lit(False)))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for group in (["lang", "part"], ["lang"]):  # so no task sorts all phrases of a language
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     words = counts.where("words = 0").select("lang", F.col("times").alias("n"))
     return best.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
