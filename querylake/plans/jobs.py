@@ -43,6 +43,7 @@ from querylake.sinks.daily_summary import DailySummary
 from querylake.sinks.history_table import HistoryTable, utc_day
 from querylake.sources import json_records as J
 from querylake.sources.landed import read_feed, read_fetches, with_fetch_info
+from querylake.streaming import alerts
 
 # Clock of the scenario's default run setting, and the last landing cut-off it reports on.
 RUN_CLOCK = "2026-10-21 12:00:00"
@@ -105,9 +106,9 @@ def private_table(spark: SparkSession, settings: LoaderSettings, landing_dir: st
     return settings, table
 
 
-def _loader(spark, landing_dir, settings, table, extra=None) -> QueryHistoryLoader:
+def _loader(spark, landing_dir, settings, table, extra=None, audited=False) -> QueryHistoryLoader:
     return QueryHistoryLoader(spark, settings, landing(spark, landing_dir), extra,
-                              schema_location=table.schema_location)
+                              schema_location=table.schema_location, audited=audited)
 
 
 def _run(spark, landing_dir, config_id, adopt=True, extra_config=None, overrides=None):
@@ -296,6 +297,44 @@ def schema_evolution(spark: SparkSession, landing_dir: str,
     return table.read()
 
 
+# Struct column of a statement's input and output, and the same once it also has what was spilled.
+READ_BYTES = "named_struct('read_bytes', try_cast(metrics['read_bytes'] AS BIGINT))"
+READ_AND_SPILLED_BYTES = ("named_struct('read_bytes', try_cast(metrics['read_bytes'] AS BIGINT), "
+                          "'spilled_bytes', try_cast(metrics['spill_to_disk_bytes'] AS BIGINT))")
+
+
+def nested_schema_evolution(spark: SparkSession, landing_dir: str,
+                            upserts=(("2026-10-14 00:00:00", RUN_CLOCK, READ_BYTES),
+                                     ("2026-10-18 10:00:00", ALL_LANDED, READ_AND_SPILLED_BYTES))) -> DataFrame:
+    """Upserts in turn whose struct column ``io`` gains a field; the table adopts it."""
+    _, table = private_table(spark, LoaderSettings("spark_catalog", "observe", "query_history"), landing_dir)
+    for window_start, landed_by, io in upserts:
+        batch = _upsert_batch(spark, landing_dir, window_start, landed_by, [("io", io)])
+        table.upsert(batch, window_start)
+    return table.read()
+
+
+def history_purge(spark: SparkSession, landing_dir: str, started_before: str = "2026-10-07 00:00:00",
+                  config_id: int = 6) -> DataFrame:
+    """Delete queries past the retention period, and all of the users that a run setting lists, from a
+    copy of the stored table; the table afterwards."""
+    _, table = private_table(spark, LoaderSettings("spark_catalog", "observe", "query_history"), landing_dir)
+    table.purge(started_before, setting(spark, landing_dir, config_id).user_ids)
+    return table.read()
+
+
+def table_history_snapshot(spark: SparkSession, landing_dir: str, config_ids=(1, 2)) -> DataFrame:
+    """Audited loads in turn; each day's rows, files and bytes before a load, after its upsert and after
+    its compaction."""
+    runs = [setting(spark, landing_dir, c) for c in config_ids]
+    target, table = private_table(spark, runs[0], landing_dir)
+    for run in runs:
+        run = replace(run, catalog=target.catalog, schema_name=target.schema_name, table_name=target.table_name)
+        loader = _loader(spark, landing_dir, run, table, audited=True)
+        loader.run()
+    return loader.audit.read()
+
+
 def table_repair(spark: SparkSession, landing_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
     """Repair a copy of the stored table: one row per query, and old unfinished ones get the final
     state landed by ``as_of``; the table afterwards."""
@@ -334,6 +373,29 @@ def late_update_refresh(spark: SparkSession, landing_dir: str, config_id: int =
                     .alias("status_after"))
 
 
+# ---- streaming alerts -------------------------------------------------------------------
+
+def _streamed_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    # By a pattern, since Spark can't stream the plain path of a single file.
+    return alerts.read_landing(spark, _p(landing_dir, "history_feed") + "*")
+
+
+def streaming_failure_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stream the landed records; ended and failed queries of each warehouse and hour."""
+    folder = f"{work_root(spark)}/alerts/failures-{new_run_id()}"
+    records = _streamed_feed(spark, landing_dir)
+    alerts.start_failure_counts(records, folder).awaitTermination()
+    return alerts.failure_counts(spark, folder)
+
+
+def streaming_runaway_queries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stream the landed records; queries still unfinished an hour after they started."""
+    folder = f"{work_root(spark)}/alerts/runaways-{new_run_id()}"
+    records = _streamed_feed(spark, landing_dir)
+    alerts.start_runaway_alerts(records, _p(landing_dir, "fetches"), folder).awaitTermination()
+    return alerts.runaway_alerts(spark, folder)
+
+
 # ---- table operations -------------------------------------------------------------------
 
 def table_create(spark: SparkSession, landing_dir: str) -> DataFrame:

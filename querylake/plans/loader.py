@@ -32,6 +32,7 @@ from querylake.operators.shaping import add_columns, project_history
 from querylake.plans.settings import LoaderSettings
 from querylake.schema import LANDED_FEED_COLUMNS
 from querylake.sinks.history_table import HistoryTable, MergeReport
+from querylake.sinks.load_audit import LoadAudit
 from querylake.sources.landed import with_fetch_info
 
 
@@ -91,7 +92,8 @@ class QueryHistoryLoader:
 
     def __init__(self, spark: SparkSession, settings: LoaderSettings, landing: Landing,
                  extra_columns: list[tuple[str, str]] | None = None,
-                 filter_current_user: bool | None = None, schema_location: str | None = None):
+                 filter_current_user: bool | None = None, schema_location: str | None = None,
+                 audited: bool = False):
         self.spark = spark
         self.settings = settings.validate()
         if filter_current_user:
@@ -100,6 +102,7 @@ class QueryHistoryLoader:
         self.extra_columns = extra_columns or []
         self.table = HistoryTable(spark, settings.catalog, settings.schema_name,
                                   settings.table_name, schema_location)
+        self.audit = LoadAudit(self.table) if audited else None
         self._reset_done = False
 
     @property
@@ -139,7 +142,8 @@ class QueryHistoryLoader:
             batch.unpersist()
 
     def run(self, **stream_options) -> MergeReport | StreamingQuery:
-        """A triggered run does one cycle, then compacts.  A continuous one starts the streaming load
+        """A triggered run does one cycle, then compacts; an audited one records each day's rows and
+        files before, between and after.  A continuous one starts the streaming load
         and returns its query, which runs until stopped; ``stream_options`` are those of
         :func:`querylake.streaming.continuous.continuous_ingest`."""
         if self.settings.pipeline_mode == "continuous":
@@ -150,7 +154,15 @@ class QueryHistoryLoader:
             return continuous_ingest(self.spark, self.settings, self.landing.records_path,
                                      self.landing.fetches_path, extra_columns=self.extra_columns,
                                      schema_location=self.table.schema_location, **stream_options)
+        if self.audit:
+            self.prepare()
+            self.audit.start_load()
+            self.audit.record("before")
         report = self.run_once()
+        if self.audit:
+            self.audit.record("merged")
         self.table.compact()
+        if self.audit:
+            self.audit.record("compacted")
         return report
 

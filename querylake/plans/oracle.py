@@ -50,6 +50,9 @@ ORACLE_FILES = {
     "table_scan": "stored_rows_without_partition",
     "table_create": "stored_rows",
     "table_repair": "repaired_table",
+    "history_purge": "purged_history",
+    "streaming_failure_counts": "hourly_failures",
+    "streaming_runaway_queries": "runaway_queries",
     "compact_cluster": "stored_rows",
     "warehouse_concurrency_peak": "warehouse_peak_concurrency",
     "warehouse_io_daily": "warehouse_io_daily",

@@ -16,10 +16,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 from pyspark.storagelevel import StorageLevel
 
+from querylake.functions.nested import conformed, has_struct, widened
 from querylake.functions.sizing import broadcast_if_small
-from querylake.functions.timefns import to_epoch_ms, utc_date
+from querylake.functions.timefns import to_epoch_ms, ts_literal, utc_date
 from querylake.operators import merge as M
 from querylake.operators import repair as R
 from querylake.operators.cursor import resume_cursor
@@ -171,6 +173,29 @@ class HistoryTable:
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES "
                            f"({_sql_string(EVOLVED_PROPERTY)} = {_sql_string(','.join(added))})")
 
+    def widen_columns(self, batch: DataFrame) -> DataFrame:
+        """Adopt the fields that a batch's structs have and the table's lack; older rows read NULL
+        in them.  Returns the batch in the table's types."""
+        stored = {f.name: f for f in self.spark.table(self.name).schema.fields}
+        have = {f.name: f.dataType for f in batch.schema.fields
+                if f.name in stored and has_struct(stored[f.name].dataType)}
+        want = {c: widened(stored[c].dataType, t) for c, t in have.items()}
+        wider = {c: t for c, t in want.items() if t.simpleString() != stored[c].dataType.simpleString()}
+        if wider:
+            fields = [StructField(n, wider.get(n, f.dataType), True, f.metadata)
+                      for n, f in stored.items() if n != PARTITION_COLUMN]
+            # No SQL statement adds a field to a column of a Parquet table; the catalog itself can.
+            jvm = self.spark._jvm
+            option = jvm.scala.Option
+            table = jvm.org.apache.spark.sql.catalyst.TableIdentifier(
+                self.table, option.apply(self.schema), option.apply(self.catalog))
+            self.spark._jsparkSession.sessionState().catalog().alterTableDataSchema(
+                table, jvm.org.apache.spark.sql.types.DataType.fromJson(StructType(fields).json()))
+            self.spark.catalog.refreshTable(self.name)
+        changed = {c: conformed(F.col(c), have[c], want[c]) for c in want
+                   if have[c].simpleString() != want[c].simpleString()}
+        return batch.withColumns(changed) if changed else batch
+
     def partitions(self) -> list[date | None]:
         """Day partitions present in the catalog (None is the partition of NULL dates)."""
         out = []
@@ -338,6 +363,7 @@ class HistoryTable:
         types = self.types()
         self.add_columns([(c, t) for c, t in batch.dtypes
                           if c not in types and c != PARTITION_COLUMN])
+        batch = self.widen_columns(self._without_erased(batch))
         types = self.types()
         held = None if batch.is_cached else batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -448,6 +474,51 @@ class HistoryTable:
         self.publish_staged(publish_id)
         return days
 
+    # ---- purge -------------------------------------------------------------------------
+
+    def _erased_name(self) -> str:
+        return ".".join(quote(p) for p in (self.catalog, self.schema, f"{self.table}__erased"))
+
+    def _without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those run by or as a user whom a purge has erased."""
+        if not self.spark.catalog.tableExists(f"{self.catalog}.{self.schema}.{self.table}__erased"):
+            return rows
+        erased = broadcast_if_small(self.spark.table(self._erased_name()).distinct())
+        for column in ("user_id", "executed_as_user_id"):
+            rows = rows.join(erased, rows[column] == erased["erased_id"], "left_anti")
+        return rows
+
+    def purge(self, started_before=None, erased_users=None) -> list:
+        """Delete queries that started before an instant, and all that were run by or as the erased users.
+        Later writes leave those users' rows out, also after a reset.  Returns the days that lost
+        rows; a second run finds none.
+
+        Every such day is written to both of its folders, so that no file keeps what was deleted."""
+        self.finish_pending()
+        gone = F.lit(False)
+        if started_before is not None:
+            gone = F.coalesce(F.col("query_start_time") < ts_literal(started_before), F.lit(False))
+        if erased_users:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._erased_name()} (erased_id BIGINT) USING parquet")
+            ids = self.spark.createDataFrame([(int(u),) for u in erased_users], "erased_id bigint")
+            ids.join(self.spark.table(self._erased_name()), "erased_id", "left_anti").coalesce(1).write.insertInto(self._erased_name())
+            for column in ("user_id", "executed_as_user_id"):
+                gone = gone | F.coalesce(F.col(column).isin([int(u) for u in erased_users]), F.lit(False))
+        days = [r[0] for r in self.read().where(gone).select(PARTITION_COLUMN).distinct().collect()]
+        for _ in range(2 if days else 0):
+            publish_id = "purge-" + new_run_id()
+            self.stage(self.read().where(on_days(days) & ~gone), days, publish_id,
+                       sizes={d: size for d, _, size in self.file_layout()})
+            self.publish_staged(publish_id)
+        root = self.location()
+        for day in set(days) - set(self.partitions()):
+            for place in (root, f"{root}/{SECOND}"):  # dropping a day deletes the folder that it points to
+                name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+                location = _sql_string(f"{place}/{PARTITION_COLUMN}={name}")
+                self.spark.sql(f"ALTER TABLE {self.name} ADD {_partition(day)} LOCATION {location}")
+                self._drop_day(day)
+        return days
+
     def _expected(self, counts: dict, before: dict) -> dict:
         """The bytes that days of ``counts`` rows will have, judged by the ``before`` rows they hold now."""
         held = {d: size for d, _, size in self.file_layout() if before.get(d)}
