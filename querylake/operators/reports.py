@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querylake.functions.text import error_class, fingerprint
-from querylake.functions.timefns import MS_PER_DAY, ts_literal, utc_date
+from querylake.functions.timefns import MS_PER_DAY, MS_PER_HOUR, ts_literal, utc_date
 from querylake.operators.filters import in_flight_horizon
 from querylake.schema import IN_FLIGHT_STATUSES, PARTITION_COLUMN
 
@@ -322,3 +322,37 @@ def warehouse_cost_shares(rows: DataFrame) -> DataFrame:
              .agg((-F.sum(F.col("clock") * F.col("delta")) / 1000).alias("borne_ms")))
     total = F.sum("borne_ms").over(Window.partitionBy("day", "warehouse_id"))
     return borne.withColumn("share", F.col("borne_ms") / total)
+
+
+def autostop_savings(rows: DataFrame, minutes=(5, 10, 30, 60)) -> DataFrame:
+    """How long each warehouse would run, and how often start, if it stopped after so many idle minutes.
+
+    A warehouse is busy while any query runs.  Each pause keeps it running for the pause or the setting, whichever is
+    shorter; a pause as long as the setting ends in a start.  Pauses are found within hours, then between the
+    hours of a warehouse, so no task sorts all queries of a busy one.
+    """
+    s, e = F.unix_millis("query_start_time"), F.unix_millis("query_end_time")
+    spans = rows.where(F.col("warehouse_id").isNotNull()).select("warehouse_id", s.alias("s"), e.alias("e")).where("s < e")
+    hour = F.explode(F.sequence(F.floor(F.col("s") / MS_PER_HOUR), F.floor((F.col("e") - 1) / MS_PER_HOUR)))
+    cut = spans.withColumn("hour", hour).select(
+        "warehouse_id", "hour", F.greatest("s", F.col("hour") * MS_PER_HOUR).alias("s"),
+        F.least("e", (F.col("hour") + 1) * MS_PER_HOUR).alias("e")).groupBy("warehouse_id", "hour", "s").agg(F.max("e").alias("e"))
+
+    def pauses() -> list[Column]:
+        pause = F.greatest(F.col("s") - F.col("until"), F.lit(0))  # NULL before the first query
+        return [c for m in minutes for c in (F.count_if(pause >= m * 60_000).alias(f"starts_{m}"),
+                                             F.coalesce(F.sum(F.least(pause, F.lit(m * 60_000))), F.lit(0)).alias(f"idle_{m}"))]
+
+    within = Window.partitionBy("warehouse_id", "hour").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    busy = F.greatest(F.col("e") - F.greatest("s", "until"), F.lit(0))
+    hours = cut.withColumn("until", F.max("e").over(within)).groupBy("warehouse_id", "hour").agg(
+        F.sum(busy).alias("busy_ms"), F.min("s").alias("s"), F.max("e").alias("e"), *pauses())
+    between = hours.select("warehouse_id", "s", F.lag("e").over(Window.partitionBy("warehouse_id").orderBy("hour")).alias("until"))
+    names = [f"{kind}_{m}" for m in minutes for kind in ("starts", "idle")]
+    parts = hours.select("warehouse_id", "busy_ms", *names).unionByName(
+        between.groupBy("warehouse_id").agg(F.lit(0).cast("long").alias("busy_ms"), *pauses()))
+    total = parts.groupBy("warehouse_id").agg(*[F.sum(c).alias(c) for c in ("busy_ms", *names)])
+    settings = F.inline(F.array(*[F.struct(
+        F.lit(m).alias("stop_after_min"), (F.col(f"starts_{m}") + 1).alias("starts"),
+        (F.col("busy_ms") + F.col(f"idle_{m}") + m * 60_000).alias("running_ms")) for m in minutes]))
+    return total.select("warehouse_id", settings, "busy_ms")

@@ -680,6 +680,10 @@ def warehouse_cost_shares(spark, landing_dir):
     return R.warehouse_cost_shares(stored_rows(spark, landing_dir))
 
 
+def warehouse_autostop_savings(spark, landing_dir):
+    return R.autostop_savings(stored_rows(spark, landing_dir))
+
+
 def fetch_gap_report(spark, landing_dir):
     return checks.fetch_gaps(fetches(spark, landing_dir))
 

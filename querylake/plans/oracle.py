@@ -56,6 +56,7 @@ ORACLE_FILES = {
     "compact_cluster": "stored_rows",
     "warehouse_concurrency_peak": "warehouse_peak_concurrency",
     "warehouse_io_daily": "warehouse_io_daily",
+    "warehouse_autostop_savings": "autostop_savings",
     "triggered_ingest": "triggered_load_result",
     "command_line_run": "triggered_load_result",
     "continuous_ingest": "streaming_load_result",
