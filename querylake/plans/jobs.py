@@ -13,17 +13,19 @@ windows and setting ids are those of its settings table.
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylake.functions.timefns import (
-    epoch_ms_to_timestamp, lookback_bound, timestamp_to_epoch_ms, utc_date_of_ms,
+    epoch_ms_to_timestamp, lookback_bound, timestamp_to_epoch_ms, ts_literal, utc_date_of_ms,
 )
 from querylake.operators import landing_checks as checks
 from querylake.operators import merge as M
 from querylake.operators import reports as R
+from querylake.operators import statement_reports as S
 from querylake.operators.cursor import latest_start as latest_start_of
 from querylake.operators.cursor import oldest_in_flight as oldest_in_flight_of
 from querylake.operators.cursor import resume_cursor as resume_cursor_of
@@ -41,6 +43,7 @@ from querylake.schema import LANDED_FEED_COLUMNS, PARTITION_COLUMN
 from querylake.session import new_run_id, work_root
 from querylake.sinks.daily_summary import DailySummary
 from querylake.sinks.history_table import HistoryTable, utc_day
+from querylake.sinks.state_history import StateHistory
 from querylake.sources import json_records as J
 from querylake.sources.landed import read_feed, read_fetches, with_fetch_info
 from querylake.streaming import alerts
@@ -355,6 +358,26 @@ def usage_rollup_refresh(spark: SparkSession, landing_dir: str, config_id: int =
     return summary.read()
 
 
+def query_state_history(spark: SparkSession, landing_dir: str, clock: str = RUN_CLOCK) -> DataFrame:
+    """Every state that queries were seen in: the fetches landed by ``clock`` are stored first, then those that landed since."""
+    _, table = private_table(spark, LoaderSettings("spark_catalog", "observe", "query_history"), landing_dir, adopt=False)
+    states = StateHistory(table)
+    states.create_if_absent()
+    landed = F.col("landed_at") <= ts_literal(clock)
+    for new in (landed, ~landed):
+        states.add(feed(spark, landing_dir), fetches(spark, landing_dir).where(new))
+    return states.read()
+
+
+def masked_history_copy(spark: SparkSession, landing_dir: str, secret: bytes | None = None) -> DataFrame:
+    """A table of its own with the history, but no user names or literal values.  Without a ``secret``, users have keys
+    that no other copy shares."""
+    target, table = private_table(spark, LoaderSettings("spark_catalog", "observe", "query_history"), landing_dir, adopt=False)
+    name = f"{target.catalog}.{target.schema_name}.{target.table_name}_masked"
+    S.masked_history(stored_rows(spark, landing_dir), secret or secrets.token_bytes(32)).write.mode("overwrite").saveAsTable(name)
+    return spark.table(name)
+
+
 def late_update_refresh(spark: SparkSession, landing_dir: str, config_id: int = 1) -> DataFrame:
     """Stored QUEUED/RUNNING rows and the status the load gives them (unchanged when no
     batch row replaces them)."""
@@ -684,6 +707,18 @@ def warehouse_autostop_savings(spark, landing_dir):
     return R.autostop_savings(stored_rows(spark, landing_dir))
 
 
+def table_usage(spark, landing_dir):
+    return S.table_usage(stored_rows(spark, landing_dir))
+
+
+def table_lineage(spark, landing_dir):
+    return S.table_lineage(stored_rows(spark, landing_dir))
+
+
+def recurring_query_outages(spark, landing_dir):
+    return S.recurring_query_outages(stored_rows(spark, landing_dir))
+
+
 def fetch_gap_report(spark, landing_dir):
     return checks.fetch_gaps(fetches(spark, landing_dir))
 

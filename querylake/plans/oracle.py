@@ -57,6 +57,7 @@ ORACLE_FILES = {
     "warehouse_concurrency_peak": "warehouse_peak_concurrency",
     "warehouse_io_daily": "warehouse_io_daily",
     "warehouse_autostop_savings": "autostop_savings",
+    "query_state_history": "query_state_spans",
     "triggered_ingest": "triggered_load_result",
     "command_line_run": "triggered_load_result",
     "continuous_ingest": "streaming_load_result",
