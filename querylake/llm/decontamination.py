@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import repeat
 
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from querylake.llm.tables import map_batches
+from querylake.llm.tables import map_batches, where_text
 
 #: Words of the shortest match; an item with fewer words must occur whole.
 MIN_TILE = 5
@@ -165,3 +165,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -
         return map_batches(texts, task, f"doc_id {types[0]}, item_id {types[1]}, coverage double, spans array<struct<start: int, end: int>>")
 
     return reduce(DataFrame.union, map(search, _blocks(benchmark)))
+
+
+def uncontaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that :func:`contaminated` finds nothing in, each judged by its own text."""
+    for items in _blocks(benchmark):
+        shipped = docs.sparkSession.sparkContext.broadcast(items)
+
+        def test(shipped=shipped) -> Callable[[str], bool]:
+            find = Matcher(shipped.value, coverage).find
+            return lambda text: not find(text)
+
+        docs = where_text(docs, test)
+    return docs

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querylake.llm.tables import map_batches
+from querylake.llm.tables import map_batches, where_text
 
 #: Labelled documents that a model is fitted on; of more, those with the smallest hash of their key.
 MAX_TRAINING_ROWS = 20_000
@@ -73,7 +73,7 @@ def score(docs: DataFrame, model: Model, scorer: Callable[[Model], Callable[[str
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rate = scorer(model) if len(model) > 1 else lambda _: float(model["share"])
+        rate = _rater(model, scorer)
         for batch in batches:
             rated = pa.array([rate(text.as_py() or "") for text in batch.column(1)], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), rated], names=["doc_id", "score"])
@@ -82,6 +82,20 @@ def score(docs: DataFrame, model: Model, scorer: Callable[[Model], Callable[[str
     return map_batches(columns, task, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def reaching(docs: DataFrame, threshold: float, model: Model, scorer: Callable[[Model], Callable[[str], float]]) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``threshold`` or more."""
+
+    def test() -> Callable[[str], bool]:
+        rate = _rater(model, scorer)
+        return lambda text: rate(text) >= threshold
+
+    return where_text(docs, test)
+
+
+def _rater(model: Model, scorer: Callable[[Model], Callable[[str], float]]) -> Callable[[str], float]:
+    return scorer(model) if len(model) > 1 else lambda _: float(model["share"])
+
+
 def sigmoid(x: float) -> float:
     """The logistic function, safe for any size of ``x``."""
     return float(1 / (1 + np.exp(-np.clip(x, -500, 500))))

@@ -1,8 +1,8 @@
 """The stages of the corpus pipeline.
 
 Each takes the session, the documents so far and the folder of tables.  All but the last return
-documents with the columns they came with.  A document without a ``doc_id`` is judged by its text
-alone: it can be rejected by the rules, and is otherwise kept.
+documents with the columns they came with.  The rules, the classifier and decontamination judge every row by its own
+text.  Near-duplicates are told apart by ``doc_id``: rows without one are kept, and of rows that share one, one stays.
 """
 
 from __future__ import annotations
@@ -29,27 +29,22 @@ def pass_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -
     The model learns from the whole ``documents`` table, since few bad examples pass the rules.
     """
     labels, examples = read_table(spark, folder, "labels"), read_table(spark, folder, "documents")
-    scores = quality_classifier.quality(docs, labels, f"NOT {HELD_OUT}", examples)
-    return _without(docs, scores.where(F.col("score") < QUALITY_THRESHOLD))
+    return quality_classifier.of_quality(docs, QUALITY_THRESHOLD, labels, f"NOT {HELD_OUT}", examples)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, once if its row repeats."""
     groups = simhash.near_duplicates(docs, distance=4, width=4)
-    rest = _without(docs, groups.where("doc_id <> component_id"))
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    rest = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     return rest.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(rest.where("doc_id IS NULL"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, decontamination.contaminated(docs, read_table(spark, folder, "benchmark")))
+    return decontamination.uncontaminated(docs, read_table(spark, folder, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack all documents into training sequences of 2,048 tokens."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones."""
-    return docs.join(rejected.select("doc_id").where("doc_id IS NOT NULL").distinct(), "doc_id", "left_anti").select(*docs.columns)

@@ -134,5 +134,13 @@ def quality(docs: DataFrame, labels: DataFrame, usable: str = "true", examples:
     Learns from the ``quality`` column of ``labels``, from rows whose ``doc_id`` meets ``usable``; their
     texts are in ``examples``, by default ``docs``.  Without rows of both labels, every score is the share of good rows.
     """
-    model = labelled.fit(labelled.training_rows(docs if examples is None else examples, labels, "quality", usable), ngrams, train)
-    return labelled.score(docs, model, scorer)
+    return labelled.score(docs, _model(docs if examples is None else examples, labels, usable), scorer)
+
+
+def of_quality(docs: DataFrame, threshold: float, labels: DataFrame, usable: str, examples: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose quality score reaches ``threshold``, learnt as in :func:`quality`."""
+    return labelled.reaching(docs, threshold, _model(examples, labels, usable), scorer)
+
+
+def _model(examples: DataFrame, labels: DataFrame, usable: str) -> labelled.Model:
+    return labelled.fit(labelled.training_rows(examples, labels, "quality", usable), ngrams, train)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from querylake.session import new_run_id, work_root
 from querylake.sources.service import ship_package
@@ -32,7 +34,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, task: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, task: Callable, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package made importable in the Python workers."""
     ship_package(df.sparkSession, "querylake")
     return df.mapInArrow(task, schema)
+
+
+def where_text(docs: DataFrame, make_test: Callable[[], Callable[[str], bool]]) -> DataFrame:
+    """The rows whose ``text`` passes a test, which each task makes once; a null text counts as empty.
+
+    Every row is judged by its own text, whatever its id.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = make_test()
+        for batch in batches:
+            yield batch.filter(pa.array([bool(passes(text.as_py() or "")) for text in batch.column("text")], pa.bool_()))
+
+    return map_batches(docs, task, docs.schema)
