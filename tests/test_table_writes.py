@@ -96,3 +96,11 @@ def test_the_daily_summary_follows_every_write(spark):
     assert summary.read().where(F.col("day") == F.lit("2026-10-12")).count() == 0
     table.reset()
     assert not table.keeps_summary()
+
+
+def test_an_upsert_finds_its_batch_once(spark, sf0001, monkeypatch):
+    held = []
+    monkeypatch.setattr(history_table.HistoryTable, "upsert", lambda table, batch, *_, **__: held.append(batch.is_cached))
+    jobs.upsert(spark, sf0001)
+    jobs.schema_evolution(spark, sf0001)
+    assert held == [True, True]
