@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querylake.functions.sizing import broadcast_if_small
@@ -25,7 +25,11 @@ from querylake.schema import PARTITION_COLUMN
 KEY = "query_id"
 ACTION = "_merge_action"
 STORED_DATE = "_stored_date"
+STORED_START = "_stored_start"
 UPDATE, KEEP, INSERT = "update", "keep", "insert"
+# Where a row of a day that is written anew comes from.
+ORIGIN = "_origin"
+REPLACED, STORED, BATCH = 0, 1, 2
 
 
 def scope_condition(floor: date, include_undated: bool = False) -> Column:
@@ -67,10 +71,10 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
     # key can be split by adaptive execution) and, when the batch has few bytes,
     # broadcasts the batch so the stored rows are not shuffled at all.
     s = scope.where(F.col(KEY).isNotNull())
-    b = batch.where(F.col(KEY).isNotNull()).withColumn("_in_b", F.lit(True))
+    b = batch.where(F.col(KEY).isNotNull())  # the same in both joins, so that it is shuffled once
     stored_side = s.alias("s").join(broadcast_if_small(b).alias("b"),
                                     F.col(f"s.{KEY}") == F.col(f"b.{KEY}"), "left")
-    in_b = F.col("b._in_b").isNotNull()
+    in_b = F.col(f"b.{KEY}").isNotNull()
 
     def pick(c: str) -> Column:
         if c == PARTITION_COLUMN:
@@ -88,7 +92,7 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
     # Batch rows no stored row matches: an anti join against the distinct stored keys, so a
     # key stored many times is one row before the shuffle.
     stored_keys = s.select(KEY).distinct()
-    unmatched = b.drop("_in_b").join(stored_keys, KEY, "left_anti")
+    unmatched = b.join(stored_keys, KEY, "left_anti")
 
     def padded(df: DataFrame, act: str, stored_date: Column) -> DataFrame:
         cols = []
@@ -111,6 +115,29 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
     return out
 
 
+def with_replacements(stored: DataFrame, classified: DataFrame) -> DataFrame:
+    """Stored rows, the batch's rows, and a mark for every stored row that one of them replaces.
+
+    ``classified`` needs no more of the stored rows than their key, start (``_stored_start``) and columns
+    that the batch lacks.  Stored rows are shuffled in full only once, when they are laid out in files;
+    each mark goes to the same file, where :func:`without_replaced` leaves its row out."""
+    written = classified.where(F.col(ACTION) != KEEP).drop(ACTION, STORED_DATE, STORED_START)
+    marks = classified.where(F.col(ACTION) == UPDATE).select(
+        KEY, F.col(STORED_DATE).alias(PARTITION_COLUMN), F.col(STORED_START).alias("query_start_time"))
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema if f.name not in marks.columns]
+    return (stored.withColumn(ORIGIN, F.lit(STORED))
+            .unionByName(written.withColumn(ORIGIN, F.lit(BATCH)))
+            .unionByName(marks.select("*", *absent, F.lit(REPLACED).alias(ORIGIN))))
+
+
+def without_replaced(rows: DataFrame, *place: str) -> DataFrame:
+    """What :func:`with_replacements` gave, without marks and the stored rows that they stand for.
+    Rows that are equal in ``place`` must be in one partition."""
+    first = F.min(ORIGIN).over(Window.partitionBy(*place, KEY))
+    return (rows.withColumn("_first_origin", first)
+            .where((F.col(ORIGIN) == BATCH) | (F.col("_first_origin") == STORED)).drop(ORIGIN, "_first_origin"))
+
+
 def kept_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col(ACTION) == KEEP).drop(ACTION, STORED_DATE)
 

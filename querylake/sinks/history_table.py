@@ -254,20 +254,44 @@ class HistoryTable:
         """The folder that holds each day's files, from a file listing alone."""
         return {_day_of(f): f.rsplit("/", 1)[0] for f in self.spark.table(self.name).inputFiles()}
 
+    def _cuts(self, rows: DataFrame, files: dict) -> dict:
+        """The starts (in microseconds) at which the files of each day of several files end."""
+        if dict(rows.dtypes)[self.CLUSTERED_BY] != "timestamp":
+            return {}
+        steps = 8 * max(files.values())
+        start = F.unix_micros(self.CLUSTERED_BY)
+        found = (rows.where(on_days(files)).groupBy(PARTITION_COLUMN)
+                 .agg(F.percentile_approx(start, [i / steps for i in range(1, steps)], 20 * steps)).collect())
+        return {day: [at[round(i * steps / files[day]) - 1] for i in range(1, files[day])]
+                for day, at in found if at}
+
     def _laid_out(self, rows: DataFrame, files: dict) -> DataFrame:
-        """``rows`` in one partition per file: days of several files by ranges of their own, others whole.
-        Rows of one start are told apart by key, so many of them don't end up in one file."""
-        by, day = self.CLUSTERED_BY, F.col(PARTITION_COLUMN)
+        """``rows`` in one partition per file, whatever the number of days, in one pass: each file of a day
+        has a range of starts.  Rows of one start at which files meet are dealt out by key, as are those
+        without a start, so many of them don't end up in one file."""
+        rows = rows.where(on_days(files))
         large = {d: n for d, n in files.items() if n > 1}
-        small = [d for d in files if d not in large]
-        parts = [rows.where(on_days([d])).repartitionByRange(n, by, M.KEY) for d, n in large.items()]
-        if small or not parts:
-            parts.append(rows.where(on_days(small)).repartitionByRange(day) if len(small) > 1
-                         else rows.where(on_days(small)).repartition(1))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.union(part)
-        return out.sortWithinPartitions(PARTITION_COLUMN, by)
+        cuts = self._cuts(rows, large) if large else {}
+        places, first = [], 0
+        for day, n in files.items():
+            places.append((day, first, n, cuts.get(day)))
+            first += n
+        places = self.spark.createDataFrame(places, "_day date, _first int, _files int, _cuts array<bigint>")
+        dealt = F.xxhash64(M.KEY)
+        if cuts:
+            start = F.unix_micros(self.CLUSTERED_BY)
+            before = F.size(F.filter("_cuts", lambda cut: cut < start))
+            meeting = F.size(F.filter("_cuts", lambda cut: cut == start))
+            place = F.when(F.col("_cuts").isNull() | start.isNull(), F.pmod(dealt, F.col("_files"))).otherwise(
+                before + F.pmod(dealt, meeting + 1))
+        else:
+            place = F.pmod(dealt, F.col("_files"))
+        placed = (rows.join(F.broadcast(places), F.col(PARTITION_COLUMN).eqNullSafe(F.col("_day")))
+                  .withColumn("_file", (F.col("_first") + place).cast("int"))
+                  .drop("_day", "_first", "_files", "_cuts").repartitionById(first, "_file"))
+        if M.ORIGIN in rows.columns:
+            placed = M.without_replaced(placed, "_file", PARTITION_COLUMN, self.CLUSTERED_BY)
+        return placed.drop("_file").sortWithinPartitions(PARTITION_COLUMN, self.CLUSTERED_BY)
 
     def stage(self, rows: DataFrame, days: list, publish_id: str, counts: dict | None = None,
               once: bool = False, sizes: dict | None = None,
@@ -275,6 +299,7 @@ class HistoryTable:
         """Write the new content of ``days`` beside the present one, then a manifest of where
         each day's rows are.  Days without rows are dropped when published.
 
+        ``rows`` may be those of :func:`querylake.operators.merge.with_replacements`.
         ``counts`` has the rows of each day, ``sizes`` their expected bytes where known.  With
         ``once`` the publish is remembered, see :meth:`was_applied`."""
         if counts is None:
@@ -285,7 +310,7 @@ class HistoryTable:
         root = self.location()
         present = self._folders()
         to_second = {d: f"/{SECOND}/" not in present[d] if d in present else False for d in files}
-        rows = rows.select(*self.spark.table(self.name).columns)
+        rows = rows.select(*self.spark.table(self.name).columns, *[c for c in rows.columns if c == M.ORIGIN])
         for second in sorted(set(to_second.values())):
             chosen = {d: n for d, n in files.items() if to_second[d] == second}
             (self._laid_out(rows, chosen).write.partitionBy(PARTITION_COLUMN)
@@ -407,8 +432,11 @@ class HistoryTable:
         changing = {r[0] for r in matched} | set(profile["days"])
         if profile["undated"]:
             changing.add(None)
-        classified = M.classify(scope.where(on_days(changing)), batch, types, bystanders).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        # Of stored rows, only what tells them apart and what the batch lacks takes part in the join.
+        narrow = [F.col(c) for c in stored.columns if c in (M.KEY, PARTITION_COLUMN) or c not in batch.columns]
+        narrow.append(F.col("query_start_time").alias(M.STORED_START))
+        classified = M.classify(scope.where(on_days(changing)).select(*narrow), batch, types | {M.STORED_START: "timestamp"},
+                                bystanders.select(*narrow) if low_days else None).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = (classified.groupBy(M.ACTION, M.STORED_DATE, PARTITION_COLUMN)
                      .agg(F.count(F.lit(1)).alias("n")).collect())
@@ -429,8 +457,8 @@ class HistoryTable:
             touched_days = sorted(touched, key=lambda d: (d is not None, d))
             if touched_days:
                 counts = {d: after.get(d, 0) for d in touched_days}
-                self.stage(classified.where(on_days(touched)).drop(M.ACTION, M.STORED_DATE),
-                           touched_days, publish_id, counts, once, self._expected(counts, before))
+                self.stage(M.with_replacements(stored, classified), touched_days, publish_id, counts, once,
+                           self._expected(counts, before))
         finally:
             classified.unpersist()
         if touched_days:

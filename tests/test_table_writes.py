@@ -98,6 +98,15 @@ def test_the_daily_summary_follows_every_write(spark):
     assert not table.keeps_summary()
 
 
+def test_all_days_are_laid_out_in_one_pass(spark):
+    table = new_table(spark, [_row(f"{day}-{n}", day) for day in (10, 11, 12) for n in range(40)])
+    files = {day: n for day, n in zip(table.partitions(), (2, 3, 1))}
+    laid_out = table._laid_out(table.read(), files)
+    assert laid_out._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
+    places = laid_out.select(PARTITION_COLUMN, F.spark_partition_id().alias("file")).distinct().collect()
+    assert sorted(r.file for r in places) == list(range(6))
+
+
 def test_an_upsert_finds_its_batch_once(spark, sf0001, monkeypatch):
     held = []
     monkeypatch.setattr(history_table.HistoryTable, "upsert", lambda table, batch, *_, **__: held.append(batch.is_cached))
