@@ -27,7 +27,7 @@ from querylake.operators.filters import (
     drop_metrics, filter_current_user, filter_users, filter_warehouses, require_current_user,
     require_window,
 )
-from querylake.operators.latest import latest_records
+from querylake.operators.latest import latest_records, record_order
 from querylake.operators.shaping import add_columns, project_history
 from querylake.plans.settings import LoaderSettings
 from querylake.schema import LANDED_FEED_COLUMNS
@@ -53,10 +53,10 @@ class Landing:
         ``[window_start, window_end)``, plus every NULL-key record in the window
         (repeats included); 20 feed fields and fetch_id.
 
-        Only keys with some record in the window can qualify, so those keys are found from
-        a start-time-pruned scan first and the latest-record aggregation runs over their
-        records alone.  A query's latest record is never in a fetch whose window ended before
-        that of another of its records, so older fetches are not read again.
+        Only records in the window can qualify, so they alone are read in full; of a query's other
+        records only the greatest order is needed, to tell whether one of them is later.  A query's latest
+        record is never in a fetch whose window ended before that of another of its records, so older
+        fetches are not read again.
 
         ``settings`` plays no part: landed records are filtered once the latest are known."""
         lo, hi = require_window(window_start, window_end)
@@ -66,11 +66,15 @@ class Landing:
         keyed = landed.where(in_window & F.col("query_id").isNotNull())
         since, size = keyed.agg(F.min("window_end_ms"),
                                 F.sum(F.octet_length("query_id") + 16)).collect()[0]
-        keys = keyed.select("query_id").distinct()
+        recent = self.landed(landed_by, since).where(F.col("query_id").isNotNull())
+        latest = latest_records(recent.where(in_window), [*LANDED_FEED_COLUMNS, "window_end_ms"])
+        others = recent.where(~F.coalesce(in_window, F.lit(False)))
         if (size or 0) <= BROADCAST_MAX_BYTES:
-            keys = F.broadcast(keys)
-        candidates = self.landed(landed_by, since).join(keys, "query_id", "left_semi")
-        latest = latest_records(candidates).where(in_window)
+            others = others.join(F.broadcast(keyed.select("query_id").distinct()), "query_id", "left_semi")
+        others = others.groupBy("query_id").agg(F.max(record_order(others)).alias("other_order"))
+        latest = (latest.withColumn("own_order", record_order(latest)).join(others, "query_id", "left")
+                  .where(F.col("other_order").isNull() | (F.col("own_order") > F.col("other_order")))
+                  .select(*LANDED_FEED_COLUMNS))
         nulls = landed.where(F.col("query_id").isNull() & in_window).select(*LANDED_FEED_COLUMNS)
         return latest.unionByName(nulls)
 

@@ -113,3 +113,13 @@ def test_an_upsert_finds_its_batch_once(spark, sf0001, monkeypatch):
     jobs.upsert(spark, sf0001)
     jobs.schema_evolution(spark, sf0001)
     assert held == [True, True]
+
+
+def test_only_records_in_the_window_are_read_in_full(spark, sf0001):
+    batch = jobs.landing(spark, sf0001).batch("2026-10-18 10:00:00", "2026-10-21 12:00:00", "2026-10-21 12:00:00")
+    plan = batch._jdf.queryExecution().optimizedPlan().toString()
+    assert "other_order" in plan
+    everything = jobs.latest_records(jobs.landing(spark, sf0001).landed("2026-10-21 12:00:00"))
+    start = F.timestamp_millis("query_start_time_ms")
+    expected = everything.where((start >= "2026-10-18 10:00:00") & (start < "2026-10-21 12:00:00"))
+    assert spark_rows(batch.where("query_id is not null")) == spark_rows(expected)
