@@ -50,15 +50,11 @@ def record_order(df: DataFrame, extra: list[Column] | None = None) -> Column:
     )
 
 
-def latest_by(df: DataFrame, order: Column, columns: list[str], key: str = KEY,
-              keep_order: bool = False) -> DataFrame:
-    """One row per non-NULL key: the row that is greatest under ``order`` (with that order
-    as ``record_order`` when ``keep_order``)."""
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_latest")]
-    if keep_order:
-        aggs.append(F.max(order).alias("record_order"))
-    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-    return picked.select("_latest.*", *(["record_order"] if keep_order else []))
+def latest_by(df: DataFrame, order: Column, columns: list[str], key: str = KEY) -> DataFrame:
+    """One row per non-NULL key: the row that is greatest under ``order``."""
+    others = F.struct(*[F.col(c) for c in columns if c != key])  # the key is shuffled once
+    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(others, order).alias("_latest"))
+    return picked.select(*[F.col(key) if c == key else F.col("_latest").getField(c).alias(c) for c in columns])
 
 
 def latest_records(landed: DataFrame, columns: list[str] | None = None) -> DataFrame:

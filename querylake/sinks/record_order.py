@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from querylake.operators.merge import scope_condition
 from querylake.schema import PARTITION_COLUMN
@@ -47,17 +48,18 @@ class RecordOrderTable(HistoryTable):
     def replace(self, winners: DataFrame, floor, publish_id: str) -> None:
         """Store the order keys of ``winners`` (query_id, record_order, query_start_date)."""
         scoped = self.read().where(scope_condition(floor, include_undated=True))
-        keep = scoped.join(winners.select("query_id"), "query_id", "left_anti")
-        moved = scoped.join(winners.select("query_id"), "query_id", "left_semi")
-        touched = {r[0] for r in winners.select(PARTITION_COLUMN)
-                   .unionByName(moved.select(PARTITION_COLUMN)).distinct().collect()}
-        if not touched:
-            return
-        dated = [d for d in touched if d is not None]
-        cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
-        if None in touched:
-            cond = cond | F.col(PARTITION_COLUMN).isNull()
-        rows = keep.where(cond).unionByName(
-            winners.select("query_id", F.col("record_order").cast(ORDER_TYPE), PARTITION_COLUMN))
-        self.stage(rows, sorted(touched, key=lambda d: (d is not None, d)), publish_id)
+        new = winners.select("query_id", F.col("record_order").cast(ORDER_TYPE), PARTITION_COLUMN, F.lit(False).alias("gone"))
+        newer = winners.select("query_id", F.lit(True).alias("newer"))
+        held = (scoped.join(newer, "query_id", "left").withColumn("gone", F.coalesce("newer", F.lit(False))).drop("newer")
+                .unionByName(new).persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            written = {r[0] for r in new.select(PARTITION_COLUMN).distinct().collect()}
+            left = F.count_if(~F.col("gone"))
+            days = held.groupBy(PARTITION_COLUMN).agg(left, F.count_if("gone")).collect()
+            counts = {day: n for day, n, gone in days if gone or day in written}
+            if not counts:
+                return
+            self.stage(held.where(~F.col("gone")), sorted(counts, key=lambda d: (d is not None, d)), publish_id, counts)
+        finally:
+            held.unpersist()
         self.publish_staged(publish_id)

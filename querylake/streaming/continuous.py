@@ -43,7 +43,8 @@ def stream_batch(records: DataFrame, fetches: DataFrame) -> tuple[DataFrame, Dat
     manifest = fetches.select("fetch_id", "window_end_ms")
     rows = records.where(F.col("query_start_time_ms").isNotNull()).join(
         broadcast_if_small(manifest), "fetch_id", "left")
-    latest = latest_by(rows, record_order(rows), LANDED_FEED_COLUMNS, keep_order=True)
+    latest = latest_by(rows, record_order(rows), [*LANDED_FEED_COLUMNS, "window_end_ms"])
+    latest = latest.withColumn("record_order", record_order(latest)).drop("window_end_ms")
     nulls = rows.where(F.col("query_id").isNull()).select(*LANDED_FEED_COLUMNS)
     return latest, nulls
 
