@@ -1,15 +1,17 @@
 """Phrases whose words occur together far more often than apart, for every language of a corpus.
 
-Every run of words has a Rabin-Karp fingerprint, taken from prefix sums of a polynomial over a whole
-section of text at once.  Three passes read the texts:
+Three passes read the texts:
 
-1. Fingerprints of single words and pairs are counted over the whole corpus.
-2. So are those of longer phrases, where every pair within is frequent; others can't be frequent themselves.
-3. Phrases with a frequent fingerprint are counted by their text.  A section compares all occurrences of a
-   fingerprint with the first one, to which it holds a pointer, and only that one's text is cut out.
+1. Words are counted by their text.  Frequent ones are numbered, over all languages.
+2. Pairs of frequent words are counted by the two numbers.
+3. So are longer phrases, where every pair within is frequent; others can't be frequent themselves.
 
-Frequent fingerprints are passed on as a bitmap of fixed size.  It may let a rare phrase through, never hold a
-frequent one back, and the last count is by text.  So counts are exact, whatever fingerprints coincide.
+Numbers stand for one word each, so counts are exact, and a phrase's text is put together only once, when its
+count is known.  Words are looked up by their Rabin-Karp fingerprints, taken from prefix sums of a polynomial over a
+whole section of text at once, and then compared with the word found, so it doesn't matter whether fingerprints coincide.
+
+Frequent pairs are passed on as a bitmap of fixed size.  It may let a rare phrase through, never hold a
+frequent one back.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,18 +31,21 @@ from querylake.llm.tables import map_batches, stored
 #: Bytes of text that are fingerprinted at once.
 SECTION = 1 << 19
 
-#: Fingerprints that a task counts before it passes the counts on.
+#: Phrases that a task counts before it passes the counts on.
 COUNTED = 1_500_000
 
 #: Rows that a task passes on at a time.
 ROWS = 100_000
 
-#: Phrases that a task counts by text before it passes the counts on.
-HELD_PHRASES = 200_000
+#: Different words that a task counts before it passes the counts on.
+HELD_WORDS = 300_000
 
-#: The bitmap of frequent fingerprints has two to the power of this many bits (16 MiB), at any size of corpus.
+#: The bitmap of frequent pairs has two to the power of this many bits (16 MiB), at any size of corpus.
 BITMAP_BITS = 27
 
+#: Pairs are dealt over the bitmap by their remainder; the greatest prime that fits.
+BITMAP_PRIME = 134_217_689
+
 #: Bits in a row of a bitmap that Spark builds.
 ROW_BITS = 15
 
@@ -118,17 +124,8 @@ class Section:
         _, pointer, group, size = np.unique(marks, return_index=True, return_inverse=True, return_counts=True)
         start, length = self.starts[first], self.ends[first + n - 1] - self.starts[first]
         told = pointer[group]
-        other = np.flatnonzero(length != length[told])
-        padded = self.text + bytes(8)
-        words = np.ndarray(len(self.text) + 1, "<u8", padded, strides=(1,))  # eight bytes from every place on
-        rest = np.flatnonzero((length == length[told]) & (told != np.arange(len(told))))
-        at = 0
-        while len(rest):
-            unread = np.maximum(8 - (length[rest] - at), 0).astype(np.uint64) * np.uint64(8)
-            equal = (words[start[rest] + at] ^ words[start[told[rest]] + at]) << unread == 0
-            other = np.append(other, rest[~equal])
-            at += 8
-            rest = rest[equal & (length[rest] > at)]
+        letters = _eights(self.text + bytes(8))
+        other = np.flatnonzero(~_equal(letters, start, length, letters, start[told], length[told]))
         size = size - np.bincount(group[other], minlength=len(size))
         for begin, end, times in zip(start[pointer].tolist(), (start + length)[pointer].tolist(), size.tolist()):
             counts[self.text[begin:end]] += times
@@ -136,9 +133,74 @@ class Section:
             counts[self.text[begin:end]] += 1
 
 
-def _is_set(bitmap: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    bit = marks >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+def _eights(padded: bytes) -> np.ndarray:
+    """The eight bytes from every place on of a text with eight bytes added."""
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+
+
+def _equal(ours: np.ndarray, start: np.ndarray, length: np.ndarray, theirs: np.ndarray, their_start: np.ndarray, their_length: np.ndarray) -> np.ndarray:
+    """Whether each stretch of one text equals that of another."""
+    equal = length == their_length
+    rest, at = np.flatnonzero(equal), 0
+    while len(rest):
+        unread = np.maximum(8 - (length[rest] - at), 0).astype(np.uint64) * np.uint64(8)
+        same = (ours[start[rest] + at] ^ theirs[their_start[rest] + at]) << unread == 0
+        equal[rest[~same]] = False
+        at += 8
+        rest = rest[same & (length[rest] > at)]
+    return equal
+
+
+class Vocabulary:
+    """Frequent words, numbered from 1 in the order of their fingerprints."""
+
+    def __init__(self, languages: pa.Array, words: pa.Array, bits: int = 64):
+        marks = np.zeros(len(words), np.uint64)
+        self.names = languages.unique().to_pylist()
+        language = np.zeros(len(words), np.int32)
+        for number, name in enumerate(self.names):
+            own = np.flatnonzero(pc.equal(languages, name).to_numpy(zero_copy_only=False))
+            text = b" ".join(words.take(pa.array(own)).cast(pa.binary()).to_pylist())
+            marks[own] = np.concatenate([Section(*section, name, bits).phrases(1)[1] for section in sections([text])])
+            language[own] = number
+        order = np.argsort(marks)
+        self.marks, self.language = marks[order], language[order]
+        self.words = words.take(pa.array(order))
+        self.length = pc.binary_length(self.words).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.start = np.cumsum(self.length) - self.length
+        self.text = b"".join(self.words.cast(pa.binary()).to_pylist()) + bytes(8)
+
+    def numbers(self, name: str, section: Section) -> np.ndarray:
+        """The number of each word of a section; breaks and rare words have 0."""
+        found = np.zeros(len(section.starts), np.int64)
+        if name not in self.names:
+            return found
+        start, length = section.starts, section.ends - section.starts
+        marks = section.fingerprints(np.arange(len(start)), 1)
+        place = np.searchsorted(self.marks, marks)
+        ours, theirs, language = _eights(section.text + bytes(8)), _eights(self.text), self.names.index(name)
+        rest = np.arange(len(start))
+        while len(rest):  # once, unless different words share a fingerprint
+            rest = rest[place[rest] < len(self.marks)]
+            rest = rest[self.marks[place[rest]] == marks[rest]]
+            at = place[rest]
+            fits = _equal(ours, start[rest], length[rest], theirs, self.start[at], self.length[at]) & (self.language[at] == language)
+            found[rest[fits]] = at[fits] + 1
+            rest = rest[~fits]
+            place[rest] += 1
+        return found
+
+    def phrases(self, head: np.ndarray, tail: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """Language, text and number of words of phrases given by their words' numbers."""
+        numbers = np.stack([head >> 32, head & 0xFFFFFFFF, tail >> 32, tail & 0xFFFFFFFF])
+        words = [self.words.take(pa.array(row - 1, mask=row == 0)) for row in numbers]
+        languages = pa.array(self.names, pa.string()).take(pa.array(self.language[numbers[0] - 1]))
+        return languages, pc.binary_join_element_wise(*words, " ", null_handling="skip"), pa.array((numbers > 0).sum(axis=0), pa.int32())
+
+
+def _is_set(bitmap: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    bit = pairs % BITMAP_PRIME
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _read(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[str, Section]]:
@@ -158,34 +220,63 @@ def _read(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[str, S
             yield language, Section(*section, language, bits)
 
 
-def _frequent(texts: DataFrame, least: int, bits: int, chosen: Callable[[Section], Iterator[np.ndarray]]) -> np.ndarray:
-    """A bitmap of the fingerprints from ``chosen`` that occur at least ``least`` times in all texts."""
+def _word_counts(texts: DataFrame, least: int, bits: int) -> DataFrame:
+    """The frequent words of each language, and a row of no words with the number of all."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, Counter] = defaultdict(Counter)
+        for name, section in _read(batches, bits):
+            first, marks = section.phrases(1)
+            held[name][b""] += len(first)
+            section.count(first, 1, marks, held[name])
+            if sum(map(len, held.values())) >= HELD_WORDS:
+                yield from rows(held)
+                held.clear()
+        yield from rows(held)
+
+    def rows(held: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for name, found in held.items():
+            columns = [pa.array([name] * len(found), pa.string()), pa.array(list(found), pa.binary()).cast(pa.string()), pa.array(list(found.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "times"])
+
+    counts = map_batches(texts, task, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+    words = F.when(F.col("phrase") == "", 0).otherwise(1).alias("words")
+    return counts.select("lang", "phrase", words, "times").where((F.col("words") == 0) | (F.col("times") >= least))
+
+
+def _frequent(texts: DataFrame, least: int, bits: int, chosen: Callable[[str, Section], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """The phrases from ``chosen`` that occur at least ``least`` times: the numbers of their first two words in ``head``,
+    of the others in ``tail``."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for _, section in _read(batches, bits):
-            for marks in chosen(section):
-                held.append(marks)
-                size += len(marks)
+        for name, section in _read(batches, bits):
+            for phrases in chosen(name, section):
+                held.append(phrases)
+                size += len(phrases[0])
             if size >= COUNTED:
                 yield from counted(held)
                 held, size = [], 0
         if held:
             yield from counted(held)
 
-    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        marks = np.concatenate(held)
+    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        head, tail = (np.concatenate(column) for column in zip(*held))
         held.clear()
-        marks.sort()
-        first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])[: len(marks)])
-        times = np.diff(first, append=len(marks))
-        marks = marks[first].view(np.int64)
-        for at in range(0, len(marks), ROWS):
-            yield pa.RecordBatch.from_arrays([pa.array(marks[at : at + ROWS]), pa.array(times[at : at + ROWS])], names=["mark", "times"])
-
-    counts = map_batches(texts, task, "mark long, times long").groupBy("mark").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-    bit = F.shiftrightunsigned("mark", 64 - BITMAP_BITS)
-    rows = counts.groupBy(F.shiftright(bit, ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << ROW_BITS) - 1))).alias("bits"))
+        order = np.lexsort((tail, head)) if tail.any() else np.argsort(head)
+        head, tail = head[order], tail[order]
+        first = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1]))[: len(head)])
+        columns = [head[first], tail[first], np.diff(first, append=len(head))]
+        for at in range(0, len(first), ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(column[at : at + ROWS]) for column in columns], names=["head", "tail", "times"])
+
+    counts = map_batches(texts, task, "head long, tail long, times long").groupBy("head", "tail")
+    return counts.agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+
+
+def _bitmap(pairs: DataFrame) -> np.ndarray:
+    bit = F.col("head") % BITMAP_PRIME
+    rows = pairs.groupBy(F.shiftright(bit, ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << ROW_BITS) - 1))).alias("bits"))
     bitmap = np.zeros((1 << BITMAP_BITS - ROW_BITS, 1 << ROW_BITS - 3), np.uint8)
     for row in rows.toLocalIterator():
         bitmap[row.row] = np.frombuffer(row.bits, np.uint8)
@@ -201,42 +292,40 @@ def phrase_counts(docs: DataFrame, least: int = 30, language: str = "lang", text
     lang = F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("und")).alias("lang")
     texts = docs.select(lang, F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
     context = docs.sparkSession.sparkContext
-    short = context.broadcast(_frequent(texts, least, bits, lambda section: (section.phrases(n)[1] for n in (1, 2))))
+    words = stored(_word_counts(texts, least, bits), "word-counts")
+    frequent = words.where("words = 1").select("lang", "phrase").toArrow().combine_chunks()
+    vocabulary = context.broadcast(Vocabulary(*(pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.string()) for column in frequent.columns), bits))
 
-    def likely(section: Section) -> Iterator[tuple[int, np.ndarray]]:
-        """The longer phrases of which every pair of neighbours is frequent."""
-        pairs = np.arange(max(len(section.starts) - 1, 0))  # also those that belong to the next section
-        pairs = pairs[section.breaks[pairs + 2] == section.breaks[pairs]]
-        frequent = np.zeros(len(section.starts), bool)
-        frequent[pairs] = _is_set(short.value, section.fingerprints(pairs, 2))
-        for n in range(3, LONGEST + 1):
-            begins = section.phrases(n)[0]
-            yield n, begins[np.logical_and.reduce([frequent[begins + k] for k in range(n - 1)])]
+    def pairs_of(name: str, section: Section) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's number, the pair that it begins, and whether both are frequent; also of words of the next section."""
+        numbers = np.append(vocabulary.value.numbers(name, section), np.zeros(LONGEST, np.int64))
+        return numbers, numbers[:-1] << 32 | numbers[1:], (numbers[:-1] > 0) & (numbers[1:] > 0)
 
-    long = context.broadcast(_frequent(texts, least, bits, lambda section: (section.fingerprints(first, n) for n, first in likely(section))))
+    def short(name: str, section: Section) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        _, pairs, whole = pairs_of(name, section)
+        pairs = pairs[: section.own][whole[: section.own]]
+        yield pairs, np.zeros(len(pairs), np.int64)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[Counter]] = defaultdict(lambda: [Counter() for _ in range(LONGEST + 1)])
-        for name, section in _read(batches, bits):
-            counts = held[name]
-            counts[0][b""] += len(section.phrases(1)[0])
-            for n in range(1, LONGEST + 1):
-                first, marks = section.phrases(n)
-                kept = _is_set((short if n < 3 else long).value, marks)
-                section.count(first[kept], n, marks[kept], counts[n])
-            if sum(len(found) for counts in held.values() for found in counts) >= HELD_PHRASES:
-                for name in list(held):
-                    yield from rows(name, held.pop(name))
-        for name, counts in held.items():
-            yield from rows(name, counts)
-
-    def rows(name: str, counts: list[Counter]) -> Iterator[pa.RecordBatch]:
-        for n, found in enumerate(counts):
-            columns = [pa.array([name] * len(found), pa.string()), pa.array(list(found), pa.binary()).cast(pa.string()), pa.array([n] * len(found), pa.int32()), pa.array(list(found.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "times"])
-
-    found = map_batches(texts, task, "lang string, phrase string, words int, times long")
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where((F.col("words") == 0) | (F.col("times") >= least))
+    pairs = stored(_frequent(texts, least, bits, short), "pair-counts")
+    bitmap = context.broadcast(_bitmap(pairs))
+
+    def long(name: str, section: Section) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The longer phrases of which every pair of neighbours is frequent."""
+        numbers, pairs, whole = pairs_of(name, section)
+        whole[whole] = _is_set(bitmap.value, pairs[whole])
+        first = np.flatnonzero(whole[: section.own])
+        first = first[whole[first + 1]]
+        yield pairs[first], numbers[first + 2] << 32
+        first = first[whole[first + 2]]
+        yield pairs[first], pairs[first + 2]
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = vocabulary.value.phrases(batch.column("head").to_numpy(), batch.column("tail").to_numpy())
+            yield pa.RecordBatch.from_arrays([*columns, batch.column("times")], names=["lang", "phrase", "words", "times"])
+
+    phrases = pairs.unionByName(_frequent(texts, least, bits, long))
+    return words.unionByName(map_batches(phrases, spelled, "lang string, phrase string, words int, times long"))
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, language: str = "lang", text: str = "text", bits: int = 64) -> DataFrame:

@@ -76,3 +76,12 @@ def test_sections_of_a_long_text_give_each_phrase_once(monkeypatch):
 
 def test_no_documents_give_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_the_text_of_a_phrase_is_put_together_once(spark, monkeypatch):
+    made, plain = [], collocations.map_batches
+    monkeypatch.setattr(collocations, "map_batches", lambda *given: made.append(plain(*given)) or made[-1])
+    docs = spark.createDataFrame([("en", "new york city hall")] * 64, "lang string, text string").repartition(8)
+    assert collocations.phrase_counts(docs, least=5).where("words > 1").count() == 6
+    phrases = [row.phrase for rows in made if "phrase" in rows.columns for row in rows.where("phrase LIKE '% %'").collect()]
+    assert sorted(phrases) == ["city hall", "new york", "new york city", "new york city hall", "york city", "york city hall"]
