@@ -5,10 +5,9 @@ the stored row lies in scope: its start date is on or after the floor, the UTC d
 load window's start.  Matched stored rows take every batch column (NULLs included) and keep
 columns the batch lacks; unmatched batch rows are inserted; everything else is kept.
 
-The batch holds at most one row per non-NULL key.  Stored rows are left-joined to it (the
-batch is broadcast when small, so stored rows are not shuffled), and batch rows are
-anti-joined to the distinct stored keys.  NULL-key rows bypass both joins: they would
-otherwise all hash to one task.
+The batch holds at most one row per non-NULL key.  Stored rows, and the keys that none of them
+has, are left-joined to it (the batch is broadcast when small, so stored rows are not
+shuffled).  NULL-key rows bypass the join: they would otherwise all hash to one task.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ KEY = "query_id"
 ACTION = "_merge_action"
 STORED_DATE = "_stored_date"
 STORED_START = "_stored_start"
+NEW = "_new"
 UPDATE, KEEP, INSERT = "update", "keep", "insert"
 # Where a row of a day that is written anew comes from.
 ORIGIN = "_origin"
@@ -67,11 +67,14 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
         for c in batch_cols])
     out_cols = result_columns(table_cols, batch_cols)
 
-    # Stored rows against the batch: a left join streams the stored side (a skewed stored
-    # key can be split by adaptive execution) and, when the batch has few bytes,
-    # broadcasts the batch so the stored rows are not shuffled at all.
+    # Keys that no stored row has join the stored side, so that each batch row is shuffled in full only
+    # once.  They are found from the keys alone; a key stored many times is one row before the shuffle.
     s = scope.where(F.col(KEY).isNotNull())
-    b = batch.where(F.col(KEY).isNotNull())  # the same in both joins, so that it is shuffled once
+    b = batch.where(F.col(KEY).isNotNull())
+    new_keys = b.select(KEY).join(s.select(KEY).distinct(), KEY, "left_anti").distinct()
+    s = s.withColumn(NEW, F.lit(False)).unionByName(new_keys.withColumn(NEW, F.lit(True)), allowMissingColumns=True)
+    # A left join streams the stored side (a skewed stored key can be split by adaptive execution)
+    # and, when the batch has few bytes, broadcasts the batch so the stored rows are not shuffled at all.
     stored_side = s.alias("s").join(broadcast_if_small(b).alias("b"),
                                     F.col(f"s.{KEY}") == F.col(f"b.{KEY}"), "left")
     in_b = F.col(f"b.{KEY}").isNotNull()
@@ -86,13 +89,9 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
             return F.col(f"b.{c}").alias(c)
         return F.col(f"s.{c}").alias(c)
 
-    action = F.when(in_b, F.lit(UPDATE)).otherwise(F.lit(KEEP))
+    action = F.when(F.col(f"s.{NEW}"), F.lit(INSERT)).when(in_b, F.lit(UPDATE)).otherwise(F.lit(KEEP))
     keyed = stored_side.select(*[pick(c) for c in out_cols], action.alias(ACTION),
                                F.col(f"s.{PARTITION_COLUMN}").alias(STORED_DATE))
-    # Batch rows no stored row matches: an anti join against the distinct stored keys, so a
-    # key stored many times is one row before the shuffle.
-    stored_keys = s.select(KEY).distinct()
-    unmatched = b.join(stored_keys, KEY, "left_anti")
 
     def padded(df: DataFrame, act: str, stored_date: Column) -> DataFrame:
         cols = []
@@ -108,8 +107,7 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
 
     null_stored = padded(scope.where(F.col(KEY).isNull()), KEEP, F.col(PARTITION_COLUMN))
     null_batch = padded(batch.where(F.col(KEY).isNull()), INSERT, F.lit(None).cast("date"))
-    inserted = padded(unmatched, INSERT, F.lit(None).cast("date"))
-    out = keyed.unionByName(inserted).unionByName(null_stored).unionByName(null_batch)
+    out = keyed.unionByName(null_stored).unionByName(null_batch)
     if bystanders is not None:
         out = out.unionByName(padded(bystanders, KEEP, F.col(PARTITION_COLUMN)))
     return out

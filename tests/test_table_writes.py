@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from querylake.operators import merge
 from querylake.plans import jobs
 from querylake.schema import PARTITION_COLUMN
 from querylake.sinks import history_table
@@ -123,3 +124,13 @@ def test_only_records_in_the_window_are_read_in_full(spark, sf0001):
     start = F.timestamp_millis("query_start_time_ms")
     expected = everything.where((start >= "2026-10-18 10:00:00") & (start < "2026-10-21 12:00:00"))
     assert spark_rows(batch.where("query_id is not null")) == spark_rows(expected)
+
+
+def test_a_merge_reads_its_batch_in_full_once(spark, tmp_path):
+    rows = table_rows(spark, [_row("a", 10), _row("b", 11), _row("b", 11)]).select("query_id", "query_start_time", "status", PARTITION_COLUMN)
+    table_rows(spark, [_row("b", 12, "FAILED"), _row("c", 12)]).select("query_id", "query_start_time", "status").write.parquet(f"{tmp_path}/batch")
+    merged = merge.classify(rows, spark.read.parquet(f"{tmp_path}/batch").where("query_id IS NOT NULL"), dict(rows.dtypes))
+    plan = merged.where("query_id IS NOT NULL")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("query_start_time:timestamp,status:string") == 2  # keyed rows, and those without a key
+    assert sorted((r.query_id, r.status, r[merge.ACTION]) for r in merged.collect()) == [
+        ("a", "FINISHED", "keep"), ("b", "FAILED", "update"), ("b", "FAILED", "update"), ("c", "FINISHED", "insert")]
