@@ -311,7 +311,8 @@ class HistoryTable:
         present = self._folders()
         to_second = {d: f"/{SECOND}/" not in present[d] if d in present else False for d in files}
         rows = rows.select(*self.spark.table(self.name).columns, *[c for c in rows.columns if c == M.ORIGIN])
-        for second in sorted(set(to_second.values())):
+        # A write to the table's own folder drops cached rows that were read from it, so it comes last.
+        for second in sorted(set(to_second.values()), reverse=True):
             chosen = {d: n for d, n in files.items() if to_second[d] == second}
             (self._laid_out(rows, chosen).write.partitionBy(PARTITION_COLUMN)
              .option("partitionOverwriteMode", "dynamic").mode("overwrite")

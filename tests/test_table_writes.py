@@ -134,3 +134,16 @@ def test_a_merge_reads_its_batch_in_full_once(spark, tmp_path):
     assert plan.count("query_start_time:timestamp,status:string") == 2  # keyed rows, and those without a key
     assert sorted((r.query_id, r.status, r[merge.ACTION]) for r in merged.collect()) == [
         ("a", "FINISHED", "keep"), ("b", "FAILED", "update"), ("b", "FAILED", "update"), ("c", "FINISHED", "insert")]
+
+
+def test_held_rows_are_not_computed_again_for_the_second_folder(spark):
+    table = new_table(spark, [_row("a", 10), _row("b", 11)])
+    table.upsert(table_rows(spark, [_row("c", 10)]), "2026-10-10 00:00:00")  # now the days' next folders differ
+    computed = spark.sparkContext.accumulator(0)
+    status = F.udf(lambda value: computed.add(1) or value)
+    rows = table.read().withColumn("status", status("status")).persist()
+    assert rows.count() == 3
+    table.stage(rows, table.partitions(), "held")
+    table.publish_staged("held")
+    assert computed.value == 3 == table.read().count()
+    rows.unpersist()
