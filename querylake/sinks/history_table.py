@@ -213,7 +213,9 @@ class HistoryTable:
         self.add_columns(extra, track=False)
         publish_id = "adopt-" + new_run_id()
         counts = {r[0]: r["count"] for r in rows.groupBy(PARTITION_COLUMN).count().collect()}
-        self.stage(rows, list(counts), publish_id, counts)
+        # Days get as many files as the rows take up where they are read from, so no compaction follows.
+        each = sum(sum(file_sizes(self.spark, f)) for f in rows.inputFiles()) / max(1, sum(counts.values()))
+        self.stage(rows, list(counts), publish_id, counts, sizes={d: n * each for d, n in counts.items()} if each else None)
         self.publish_staged(publish_id)
 
     # ---- cursor ------------------------------------------------------------------------

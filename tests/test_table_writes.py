@@ -147,3 +147,12 @@ def test_held_rows_are_not_computed_again_for_the_second_folder(spark):
     table.publish_staged("held")
     assert computed.value == 3 == table.read().count()
     rows.unpersist()
+
+
+def test_an_adopted_table_needs_no_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history_table, "BYTES_PER_FILE", 200_000)
+    table_rows(spark, [_row(str(n), 10) for n in range(2000)]).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    table = new_table(spark)
+    table.adopt(spark.read.parquet(f"{tmp_path}/rows"))
+    assert table.compact() == []
+    assert table.read().count() == 2000
