@@ -156,3 +156,8 @@ def test_an_adopted_table_needs_no_compaction(spark, tmp_path, monkeypatch):
     table.adopt(spark.read.parquet(f"{tmp_path}/rows"))
     assert table.compact() == []
     assert table.read().count() == 2000
+
+
+def test_a_task_can_hold_the_rows_of_the_largest_file():
+    largest = 1.5 * history_table.BYTES_PER_FILE  # a day is cut into the nearest number of files
+    assert 7 * largest < 2 * 1024**3
