@@ -29,7 +29,7 @@ NEW = "_new"
 UPDATE, KEEP, INSERT = "update", "keep", "insert"
 # Where a row of a day that is written anew comes from.
 ORIGIN = "_origin"
-REPLACED, STORED, BATCH = 0, 1, 2
+REPLACED, STORED, BATCH, CARRIED = 0, 1, 2, 3
 
 
 def scope_condition(floor: date, include_undated: bool = False) -> Column:
@@ -113,27 +113,38 @@ def classify(scope: DataFrame, batch: DataFrame, table_types: dict[str, str],
     return out
 
 
-def with_replacements(stored: DataFrame, classified: DataFrame) -> DataFrame:
-    """Stored rows, the batch's rows, and a mark for every stored row that one of them replaces.
-
-    ``classified`` needs no more of the stored rows than their key, start (``_stored_start``) and columns
-    that the batch lacks.  Stored rows are shuffled in full only once, when they are laid out in files;
-    each mark goes to the same file, where :func:`without_replaced` leaves its row out."""
-    written = classified.where(F.col(ACTION) != KEEP).drop(ACTION, STORED_DATE, STORED_START)
-    marks = classified.where(F.col(ACTION) == UPDATE).select(
-        KEY, F.col(STORED_DATE).alias(PARTITION_COLUMN), F.col(STORED_START).alias("query_start_time"))
-    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema if f.name not in marks.columns]
-    return (stored.withColumn(ORIGIN, F.lit(STORED))
-            .unionByName(written.withColumn(ORIGIN, F.lit(BATCH)))
-            .unionByName(marks.select("*", *absent, F.lit(REPLACED).alias(ORIGIN))))
+def with_replacements(stored: DataFrame, classified: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows, the batch's rows, and two marks for every stored row that one of them replaces.
+
+    ``classified`` needs no more than key, start, the stored start (``_stored_start``) and the columns that
+    the batch lacks.  Stored rows and the batch are shuffled in full only once, when they are laid out in
+    files.  One mark goes to the file of the stored row; the other takes what the batch lacks to the file of
+    the new one.  There :func:`without_replaced` puts them together."""
+    types = dict(stored.dtypes)
+    columns = [F.col(c).cast(types[c]).alias(c) for c in batch.columns if c != PARTITION_COLUMN]
+    written = batch.select(*columns, utc_date(F.col("query_start_time")).alias(PARTITION_COLUMN))
+    updates = classified.where(F.col(ACTION) == UPDATE)
+    marks = updates.select(KEY, F.col(STORED_DATE).alias(PARTITION_COLUMN), F.col(STORED_START).alias("query_start_time"))
+    out = stored.withColumn(ORIGIN, F.lit(STORED))
+    for rows, origin in ((written, BATCH), (marks, REPLACED), (updates.drop(ACTION, STORED_DATE, STORED_START), CARRIED)):
+        absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema if f.name not in rows.columns]
+        out = out.unionByName(rows.select("*", *absent, F.lit(origin).alias(ORIGIN)))
+    return out
 
 
-def without_replaced(rows: DataFrame, *place: str) -> DataFrame:
-    """What :func:`with_replacements` gave, without marks and the stored rows that they stand for.
+def without_replaced(rows: DataFrame, *place: str, carried: list[str]) -> DataFrame:
+    """What :func:`with_replacements` gave, without marks and the stored rows that they stand for.  A row
+    of the batch takes the ``carried`` columns of the stored row it replaces, and is there once for each.
     Rows that are equal in ``place`` must be in one partition."""
-    first = F.min(ORIGIN).over(Window.partitionBy(*place, KEY))
-    return (rows.withColumn("_first_origin", first)
-            .where((F.col(ORIGIN) == BATCH) | (F.col("_first_origin") == STORED)).drop(ORIGIN, "_first_origin"))
+    same = Window.partitionBy(*place, KEY)
+    own = F.struct(F.lit(0).alias("_"), *carried)
+    rows = rows.withColumns({
+        "_first_origin": F.min(ORIGIN).over(same),
+        "_carried": F.collect_list(F.when(F.col(ORIGIN) == CARRIED, own)).over(same)})
+    rows = rows.where((F.col(ORIGIN) == BATCH) | ((F.col(ORIGIN) == STORED) & (F.col("_first_origin") == STORED)))
+    replaces = (F.col(ORIGIN) == BATCH) & (F.size("_carried") > 0)
+    rows = rows.withColumn("_carried", F.explode(F.when(replaces, F.col("_carried")).otherwise(F.array(own))))
+    return rows.withColumns({c: F.col("_carried")[c] for c in carried}).drop(ORIGIN, "_first_origin", "_carried")
 
 
 def kept_rows(classified: DataFrame) -> DataFrame:

@@ -268,7 +268,7 @@ class HistoryTable:
         return {day: [at[round(i * steps / files[day]) - 1] for i in range(1, files[day])]
                 for day, at in found if at}
 
-    def _laid_out(self, rows: DataFrame, files: dict) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, files: dict, carried: list | None = None) -> DataFrame:
         """``rows`` in one partition per file, whatever the number of days, in one pass: each file of a day
         has a range of starts.  Rows of one start at which files meet are dealt out by key, as are those
         without a start, so many of them don't end up in one file."""
@@ -293,16 +293,17 @@ class HistoryTable:
                   .withColumn("_file", (F.col("_first") + place).cast("int"))
                   .drop("_day", "_first", "_files", "_cuts").repartitionById(first, "_file"))
         if M.ORIGIN in rows.columns:
-            placed = M.without_replaced(placed, "_file", PARTITION_COLUMN, self.CLUSTERED_BY)
+            placed = M.without_replaced(placed, "_file", PARTITION_COLUMN, self.CLUSTERED_BY, carried=carried or [])
         return placed.drop("_file").sortWithinPartitions(PARTITION_COLUMN, self.CLUSTERED_BY)
 
     def stage(self, rows: DataFrame, days: list, publish_id: str, counts: dict | None = None,
               once: bool = False, sizes: dict | None = None,
-              bytes_per_file: int | None = None) -> None:
+              bytes_per_file: int | None = None, carried: list | None = None) -> None:
         """Write the new content of ``days`` beside the present one, then a manifest of where
         each day's rows are.  Days without rows are dropped when published.
 
-        ``rows`` may be those of :func:`querylake.operators.merge.with_replacements`.
+        ``rows`` may be those of :func:`querylake.operators.merge.with_replacements`, whose batch lacks
+        the columns ``carried``.
         ``counts`` has the rows of each day, ``sizes`` their expected bytes where known.  With
         ``once`` the publish is remembered, see :meth:`was_applied`."""
         if counts is None:
@@ -317,7 +318,7 @@ class HistoryTable:
         # A write to the table's own folder drops cached rows that were read from it, so it comes last.
         for second in sorted(set(to_second.values()), reverse=True):
             chosen = {d: n for d, n in files.items() if to_second[d] == second}
-            (self._laid_out(rows, chosen).write.partitionBy(PARTITION_COLUMN)
+            (self._laid_out(rows, chosen, carried).write.partitionBy(PARTITION_COLUMN)
              .option("partitionOverwriteMode", "dynamic").mode("overwrite")
              .parquet(f"{root}/{SECOND}" if second else root))
         write_marker(self.spark, f"{self._staging_root()}/{publish_id}/_MANIFEST", json.dumps(
@@ -436,10 +437,11 @@ class HistoryTable:
         changing = {r[0] for r in matched} | set(profile["days"])
         if profile["undated"]:
             changing.add(None)
-        # Of stored rows, only what tells them apart and what the batch lacks takes part in the join.
-        narrow = [F.col(c) for c in stored.columns if c in (M.KEY, PARTITION_COLUMN) or c not in batch.columns]
-        narrow.append(F.col("query_start_time").alias(M.STORED_START))
-        classified = M.classify(scope.where(on_days(changing)).select(*narrow), batch, types | {M.STORED_START: "timestamp"},
+        # Only what tells rows apart, and what the batch lacks of stored ones, takes part in the join.
+        carried = [c for c in stored.columns if c != PARTITION_COLUMN and c not in batch.columns]
+        narrow = [M.KEY, PARTITION_COLUMN, *carried, F.col("query_start_time").alias(M.STORED_START)]
+        classified = M.classify(scope.where(on_days(changing)).select(*narrow), batch.select(M.KEY, "query_start_time"),
+                                types | {M.STORED_START: "timestamp"},
                                 bystanders.select(*narrow) if low_days else None).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = (classified.groupBy(M.ACTION, M.STORED_DATE, PARTITION_COLUMN)
@@ -461,8 +463,8 @@ class HistoryTable:
             touched_days = sorted(touched, key=lambda d: (d is not None, d))
             if touched_days:
                 counts = {d: after.get(d, 0) for d in touched_days}
-                self.stage(M.with_replacements(stored, classified), touched_days, publish_id, counts, once,
-                           self._expected(counts, before))
+                self.stage(M.with_replacements(stored, classified, batch), touched_days, publish_id, counts, once,
+                           self._expected(counts, before), carried=carried)
         finally:
             classified.unpersist()
         if touched_days:

@@ -161,3 +161,24 @@ def test_an_adopted_table_needs_no_compaction(spark, tmp_path, monkeypatch):
 def test_a_task_can_hold_the_rows_of_the_largest_file():
     largest = 1.5 * history_table.BYTES_PER_FILE  # a day is cut into the nearest number of files
     assert 7 * largest < 2 * 1024**3
+
+
+def test_updated_rows_keep_what_their_batch_lacks(spark):
+    table = new_table(spark)
+    stored = [_row("a", 10), _row("b", 10), _row("b", 10), _row("b", 11), _row("c", 11), _row(None, 10)]
+    teams = F.concat(F.coalesce("query_id", F.lit("none")), F.dayofmonth("query_start_time"))
+    table.adopt(table_rows(spark, stored).withColumn("team", teams))
+    table.upsert(table_rows(spark, [_row("a", 10, "FAILED"), _row("b", 12, "FAILED"), _row("d", 10), _row(None, 10)]), "2026-10-10 00:00:00")
+    assert sorted((r.query_id or "", r[PARTITION_COLUMN].day, r.status, r.team or "") for r in table.read().collect()) == [
+        ("", 10, "FINISHED", ""), ("", 10, "FINISHED", "none10"), ("a", 10, "FAILED", "a10"), ("b", 12, "FAILED", "b10"),
+        ("b", 12, "FAILED", "b10"), ("b", 12, "FAILED", "b11"), ("c", 11, "FINISHED", "c11"), ("d", 10, "FINISHED", "")]
+
+
+def test_a_merge_joins_no_more_of_its_batch_than_keys_and_starts(spark, monkeypatch):
+    joined = []
+    classify = merge.classify
+    monkeypatch.setattr(merge, "classify", lambda scope, batch, *more: joined.append(batch.columns) or classify(scope, batch, *more))
+    table = new_table(spark, [_row("a", 10)])
+    table.upsert(table_rows(spark, [_row("a", 10, "FAILED")]), "2026-10-10 00:00:00")
+    assert joined == [["query_id", "query_start_time"]]
+    assert [r.status for r in table.read().collect()] == ["FAILED"]
