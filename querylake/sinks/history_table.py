@@ -34,8 +34,8 @@ from querylake.session import (
 
 # Size of a data file, for laying out days and for telling which are fragmented, and of a row where
 # nothing is stored yet to measure it.  A task sorts the rows of a file, which take up about seven times
-# as much in memory.
-BYTES_PER_FILE = 128 * 1024 * 1024
+# as much in memory.  Most loads change a few days only, so larger files would leave most cores idle.
+BYTES_PER_FILE = 16 * 1024 * 1024
 BYTES_PER_ROW = 512
 # Root of the second folder of each day, within the table's own; listings skip it.
 SECOND = "_second"

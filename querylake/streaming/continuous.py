@@ -72,36 +72,40 @@ class MicroBatchUpsert:
             self.table.compact()
         latest, nulls = stream_batch(records, read_fetches(spark, self.fetches_path))
         latest = apply_record_options(latest, self.settings).persist(StorageLevel.MEMORY_AND_DISK)
-        nulls = apply_record_options(nulls, self.settings)
+        nulls = apply_record_options(nulls, self.settings).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._apply(latest, nulls, batch_id)
+        finally:
+            nulls.unpersist()
+            latest.unpersist()
+
+    def _apply(self, latest: DataFrame, nulls: DataFrame, batch_id: int) -> None:
         starts = latest.select("query_start_time_ms").unionByName(
             nulls.select("query_start_time_ms"))
         first = starts.agg(F.min("query_start_time_ms")).collect()[0][0]
         if first is None:
-            latest.unpersist()
             return
         if not self.settings.incremental_load:  # an explicit window also bounds what can match
             floor = utc_day(self.settings.start_time)
         else:
             floor = self._first_day(latest, first)
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+        stream = latest.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
         publish_id = f"stream-{stream}-{batch_id}"
         stored = self.orders.newest(floor)
         winners = (latest.join(stored, "query_id", "left")
                    .where(F.col("_stored_order").isNull()
                           | (F.col("record_order") > F.col("_stored_order")))
                    .drop("_stored_order")
-                   .withColumn(PARTITION_COLUMN, utc_date_of_ms(F.col("query_start_time_ms")))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+                   .withColumn(PARTITION_COLUMN, utc_date_of_ms(F.col("query_start_time_ms"))))
+        applied = winners.select(*LANDED_FEED_COLUMNS).unionByName(nulls)
+        batch = add_columns(project_history(applied), self.extra_columns)
+        self.table.upsert(batch, floor=floor, include_undated=self.settings.incremental_load,
+                          publish_id=publish_id, count_table=False)
+        newer = winners.select("query_id", "record_order", PARTITION_COLUMN).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            applied = winners.select(*LANDED_FEED_COLUMNS).unionByName(nulls)
-            batch = add_columns(project_history(applied), self.extra_columns)
-            self.table.upsert(batch, floor=floor, include_undated=self.settings.incremental_load,
-                              publish_id=publish_id, count_table=False)
-            self.orders.replace(winners.select("query_id", "record_order", PARTITION_COLUMN),
-                                floor, publish_id=publish_id)
+            self.orders.replace(newer, floor, publish_id=publish_id)
         finally:
-            winners.unpersist()
-            latest.unpersist()
+            newer.unpersist()
 
     def _first_day(self, latest: DataFrame, first_start: int):
         """The earliest day that the batch writes into or that holds one of its keys."""
